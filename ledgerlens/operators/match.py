@@ -66,29 +66,37 @@ def _split(df: DataFrame):
     return df.where(F.col("order_id").isNotNull()), df.where(F.col("order_id").isNull())
 
 
-def match_orders(orders: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Left join of orders to ledger rows on order_id, written for skew.
-
-    One row per (order, matching ledger row), or one row with null ledger
-    columns and ``has_settlement`` false for an order nobody paid.  Split
-    payments and repeated ledger rows each give a row; nothing is summed.
-    """
+def paired_rows(orders: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Every (order, ledger row) pair with equal ids (null ids equal each other)."""
     o_keyed, o_null = _split(orders)
     l_keyed, l_null = _split(ledger)
-
     paid = o_keyed.join(l_keyed, "order_id", "inner")
-
     # at most one null-id order per platform: a bounded broadcast side
     o_null_b = F.broadcast(o_null.withColumnRenamed("order_id", "_oid"))
     paid_null = l_null.join(o_null_b, F.col("order_id").eqNullSafe(F.col("_oid")), "inner").drop("_oid")
+    return union_all([paid, paid_null.select(*paid.columns)])
+
 
+def unpaid_orders(orders: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Orders whose id no ledger row names."""
+    o_keyed, o_null = _split(orders)
+    l_keyed, l_null = _split(ledger)
     paid_ids = l_keyed.select("order_id").distinct()
     unpaid = o_keyed.join(paid_ids, "order_id", "left_anti")
     null_ids = F.broadcast(l_null.select(F.col("order_id").alias("_oid")).distinct())
     unpaid_null = o_null.join(null_ids, F.col("order_id").eqNullSafe(F.col("_oid")), "left_anti")
+    return union_all([unpaid, unpaid_null.select(*unpaid.columns)])
+
+
+def match_orders(orders: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Left join of orders to ledger rows on order_id, written for skew.
 
-    settled = union_all([paid, paid_null.select(*paid.columns)]).withColumn("has_settlement", F.lit(True))
-    missing = union_all([unpaid, unpaid_null.select(*unpaid.columns)]).withColumn("has_settlement", F.lit(False))
+    One row per (order, matching ledger row), or one row with null ledger
+    columns and ``has_settlement`` false for an order nobody paid.  Split
+    payments and repeated ledger rows each give a row; nothing is summed.
+    """
+    settled = paired_rows(orders, ledger).withColumn("has_settlement", F.lit(True))
+    missing = unpaid_orders(orders, ledger).withColumn("has_settlement", F.lit(False))
     return settled.unionByName(missing, allowMissingColumns=True)
 
 
