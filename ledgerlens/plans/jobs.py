@@ -326,3 +326,18 @@ def reconcile_run(spark: SparkSession, folder: str, run_id: str | None = None, o
     run = run_of(spark, folder, _rules(threshold))
     return output.reconcile_run(run, output_root or default_output_root(spark), run_id or data_stamp(spark, folder),
                                 channel, webhook_url)
+
+
+def _state_root(spark: SparkSession, kind: str, folder: str) -> str:
+    import hashlib
+    key = hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:12]
+    return f"{require_checkpoint_dir(spark).rstrip('/')}/{kind}/{key}"
+
+
+def reconcile_incremental(spark: SparkSession, folder: str, state_root: str | None = None) -> DataFrame:
+    """Bring the incremental state up to date with every landed batch, then return its current rows."""
+    from ledgerlens.streaming.incremental import IncrementalReconciler
+
+    rec = IncrementalReconciler(spark, state_root or _state_root(spark, "incremental", folder))
+    rec.run_until_done(ingest(spark, folder))
+    return rec.classified()

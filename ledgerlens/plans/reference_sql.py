@@ -423,4 +423,14 @@ REFERENCE_SQL: dict[str, str] = {
     "backfill_daily_runs": _backfill(),
     "run_history": RUN_HISTORY_SQL,
     "reconcile_run": _with(f"SELECT {_stamp_sql()} AS run_id, {SUBTAG_COLS} FROM recon"),
+    "reconcile_incremental": _with(f"SELECT {SUBTAG_COLS} FROM recon"),
 }
+
+# Streams and other forms that must end equal to the batch run over the full tables.
+STREAM_RESULT_SQL = REFERENCE_SQL["fee_subtag"]
+ORPHAN_RESULT_SQL = REFERENCE_SQL["orphan_settlements"]
+COUNTS_WITH_ORPHANS_SQL = _with(
+    "SELECT count(*)::BIGINT AS total, count_if(classification = 'matched')::BIGINT AS matched, "
+    "count_if(classification = 'fee')::BIGINT AS fee, count_if(classification = 'review')::BIGINT AS review, "
+    "count_if(classification = 'missing')::BIGINT AS missing, count_if(anomaly)::BIGINT AS anomalies, "
+    "(SELECT count(*) FROM orphans)::BIGINT AS orphan_count FROM recon")
