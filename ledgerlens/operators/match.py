@@ -88,16 +88,57 @@ def unpaid_orders(orders: DataFrame, ledger: DataFrame) -> DataFrame:
     return union_all([unpaid, unpaid_null.select(*unpaid.columns)])
 
 
+ROW, ORPHAN, DROP = "row", "orphan", "drop"
+
+
+def reconcile_join(orders: DataFrame, ledger: DataFrame, salts: int | None = None) -> DataFrame:
+    """Orders and ledger rows in ONE full outer join: pairs, unpaid orders and orphans together.
+
+    ``kind`` is 'row' for an order-payment pair or an unpaid order (then
+    ``has_settlement`` is false) and 'orphan' for a ledger row that names no
+    order; ledger columns keep their names, ``order_id`` is the order's id
+    (the ledger's for orphans).
+
+    The null id is the one hot key (blank ledger ids of withdrawals and
+    adjustments).  It is salted: each blank-id ledger row gets a salt from
+    a hash of its own columns, and each null-id order - at most one per
+    platform - is copied once per salt, so the hot key spreads over every
+    shuffle partition while each pair still meets exactly once.  Copies of
+    a null-id order that found no payment are dropped, except one (salt 0)
+    when the ledger has no blank id at all; that fact is a one-value scalar
+    subquery over the ledger's id column.
+    """
+    salts = salts or int(orders.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    no_id = F.col("order_id").isNull()
+    o = orders.withColumn("_o", F.lit(True)).withColumn(
+        "_salt", F.explode(F.when(no_id, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))))
+    lsalt = F.when(F.col("_lid").isNull(), F.pmod(F.xxhash64("transaction_id", "ledger_pos", "trade_date"), F.lit(salts)))
+    l = (ledger.withColumnRenamed("order_id", "_lid").withColumn("_l", F.lit(True))
+         .withColumn("_lsalt", F.coalesce(lsalt, F.lit(0)).cast("int")))
+    j = o.join(l, o["order_id"].eqNullSafe(l["_lid"]) & (o["_salt"] == l["_lsalt"]), "full_outer")
+    blank_seen = ledger.where(no_id).select((F.count(F.lit(1)) > 0).alias("seen")).scalar()
+    has_o, has_l = F.col("_o").isNotNull(), F.col("_l").isNotNull()
+    kind = (
+        F.when(has_o & has_l, F.lit(ROW))
+        .when(has_o & F.col("order_id").isNotNull(), F.lit(ROW))
+        .when(has_o & (F.col("_salt") == 0) & ~blank_seen, F.lit(ROW))
+        .when(has_o, F.lit(DROP))
+        .otherwise(F.lit(ORPHAN))
+    )
+    out = (j.withColumn("kind", kind).where(F.col("kind") != DROP)
+           .withColumn("order_id", F.when(has_o, F.col("order_id")).otherwise(F.col("_lid")))
+           .withColumn("has_settlement", has_l))
+    return out.drop("_o", "_l", "_salt", "_lsalt", "_lid")
+
+
 def match_orders(orders: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Left join of orders to ledger rows on order_id, written for skew.
+    """Left join of orders to ledger rows on order_id (null ids equal), written for skew.
 
     One row per (order, matching ledger row), or one row with null ledger
     columns and ``has_settlement`` false for an order nobody paid.  Split
     payments and repeated ledger rows each give a row; nothing is summed.
     """
-    settled = paired_rows(orders, ledger).withColumn("has_settlement", F.lit(True))
-    missing = unpaid_orders(orders, ledger).withColumn("has_settlement", F.lit(False))
-    return settled.unionByName(missing, allowMissingColumns=True)
+    return reconcile_join(orders, ledger).where(F.col("kind") == ROW).drop("kind")
 
 
 def orphan_settlements(orders: DataFrame, ledger: DataFrame) -> DataFrame:

@@ -52,9 +52,22 @@ def _round2(c: Column) -> Column:
 
 def run_figures(classified: DataFrame, orphans: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One row with every run_summary figure (see ``SUMMARY_COLUMNS``)."""
+    return figures_of_stack(_stack(classified, orphans), rules)
+
+
+def stacked_rows(stacked: DataFrame) -> DataFrame:
+    """A joined, classified frame with ``kind`` in the shape ``figures_of_stack`` reads."""
+    is_row = F.col("kind") == ROW
+    return stacked.select(
+        "kind", "classification", F.when(is_row, F.col("difference")).alias("difference"), "platform",
+        "source_rank", "order_id", "total", "order_pos", "ledger_pos",
+        F.when(~is_row, F.col("settlement_amount")).alias("orphan_amount"))
+
+
+def figures_of_stack(stacked: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     is_row = F.col("kind") == ROW
     zero = F.lit(0).cast(MONEY)
-    agg = _stack(classified, orphans).agg(
+    agg = stacked.agg(
         F.count_if(is_row).alias("total"),
         F.count_if(_is(MATCHED)).alias("matched"),
         F.count_if(_is(FEE)).alias("fee"),

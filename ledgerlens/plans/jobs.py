@@ -217,7 +217,7 @@ def approx_difference_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def _figures(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     run = run_of(spark, folder, rules)
-    return summary.run_figures(run.classified, run.orphans, run.rules)
+    return summary.figures_of_stack(summary.stacked_rows(run.stacked), run.rules)
 
 
 def run_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -284,7 +284,7 @@ def report_anomalies(spark: SparkSession, folder: str) -> DataFrame:
 
 def report_orphans(spark: SparkSession, folder: str) -> DataFrame:
     run = run_of(spark, folder)
-    return report.report_orphans(run.orphans, summary.run_figures(run.classified, run.orphans, run.rules))
+    return report.report_orphans(run.orphans, summary.figures_of_stack(summary.stacked_rows(run.stacked), run.rules))
 
 
 # -- history ----------------------------------------------------------------

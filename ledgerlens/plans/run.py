@@ -18,7 +18,10 @@ from ledgerlens.config import DEFAULT_RULES, Rules
 from ledgerlens.operators.classify import (
     anomalies_ranked, anomaly_filter, classify, with_difference, with_subtag,
 )
-from ledgerlens.operators.match import load_settlements, match_orders, orphan_settlements
+from pyspark.sql import functions as F
+
+from ledgerlens.config import LEDGER_COLUMNS
+from ledgerlens.operators.match import ORPHAN, ROW, load_settlements, reconcile_join
 from ledgerlens.operators.normalize import dedup_orders, normalize_by_mapping
 from ledgerlens.sources.tables import RawInputs
 
@@ -40,9 +43,14 @@ class Run:
     def ledger(self) -> DataFrame:
         return load_settlements(self.inputs.ledger)
 
+    @cached_property
+    def joined(self) -> DataFrame:
+        """Pairs, unpaid orders and orphans from one join (see ``reconcile_join``)."""
+        return reconcile_join(self.orders, self.ledger)
+
     @cached_property
     def matched(self) -> DataFrame:
-        return match_orders(self.orders, self.ledger)
+        return self.joined.where(F.col("kind") == ROW).drop("kind")
 
     @cached_property
     def classified(self) -> DataFrame:
@@ -51,7 +59,13 @@ class Run:
 
     @cached_property
     def orphans(self) -> DataFrame:
-        return orphan_settlements(self.orders, self.ledger)
+        return self.joined.where(F.col("kind") == ORPHAN).select(*LEDGER_COLUMNS, "ledger_pos")
+
+    @cached_property
+    def stacked(self) -> DataFrame:
+        """Classified rows and orphans in one frame (``kind``), for one-pass run figures."""
+        rows = with_subtag(classify(with_difference(self.joined), self.rules), self.rules)
+        return rows.withColumn("classification", F.when(F.col("kind") == ROW, F.col("classification")))
 
     @cached_property
     def anomalies(self) -> DataFrame:

@@ -1,5 +1,6 @@
 """Table-level cases: keep-first, split payments, shared and null ids, junk amounts, verdicts, errors."""
 
+from collections import Counter
 from decimal import Decimal
 
 import pytest
@@ -137,3 +138,19 @@ def test_tiktok_and_amazon_keep_every_line(spark):
     ins = inputs(spark, amazon=[amz("A", "5.00", "1.00", 0), amz("A", "5.00", "1.00", 0)],
                  tiktok=[ttk("T", "5.00", "1.00", 0)])
     assert normalize_by_mapping(ins.exports).count() == 3
+
+
+def test_null_order_without_blank_payments_is_missing_once(spark):
+    run = _run(spark, shopify=[shop(None, "10.00", "0.00", 0)], ledger=[pay("P1", "#9", "10.00", "0", 0)])
+    rows = run.classified.collect()
+    assert [(r.order_id, r.classification) for r in rows] == [(None, "missing")]
+    assert run.orphans.count() == 1
+
+
+def test_many_blank_payments_each_pair_once_with_the_null_order(spark):
+    ledger = [pay(f"P{i}", None if i % 2 else "", "1.00", "0", i) for i in range(40)]
+    run = _run(spark, shopify=[shop(None, "10.00", "0.00", 0)], amazon=[amz(None, "5.00", "0.00", 0)], ledger=ledger)
+    rows = run.classified.collect()
+    assert Counter((r.platform, r.transaction_id) for r in rows) == Counter(
+        (p, f"P{i}") for p in ("shopify", "amazon") for i in range(40))
+    assert run.orphans.count() == 0

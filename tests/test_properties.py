@@ -61,9 +61,11 @@ def test_as_of_filter_reaches_the_scan(spark, small):
     assert "PushedFilters: [IsNotNull(loaded_at), LessThanOrEqual(loaded_at" in plan
 
 
-def test_null_key_side_is_broadcast(spark, small):
-    plan = _plan(jobs.match_orders(spark, small))
-    assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
+def test_one_salted_join_serves_pairs_and_orphans(spark, small):
+    run = jobs.run_of(spark, small)
+    plan = _plan(run.stacked)
+    assert plan.count("FullOuter") == 1
+    assert "_salt" in plan and "_lsalt" in plan
 
 
 amount = st.decimals(min_value=-500, max_value=500, places=2, allow_nan=False, allow_infinity=False)
