@@ -213,3 +213,40 @@ def invalid_amounts(tables: Mapping[str, DataFrame], platforms: Mapping[str, Pla
                     F.col("cell.value").alias("value"))
         )
     return union_all(parts).distinct()
+
+
+LAG_QUANTILES = (0.5, 0.9, 0.99)
+
+
+def payment_lag(classified: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Days from order creation to each payment's trade date, per platform (approximate quantiles)."""
+    lag = F.datediff(F.try_to_date(F.col("trade_date"), "yyyy-MM-dd"), F.col("created_day"))
+    paid = classified.where(F.col("has_settlement")).select("platform", lag.alias("lag")).where(F.col("lag").isNotNull())
+    g = paid.groupBy("platform").agg(
+        F.count(F.lit(1)).cast("bigint").alias("payments"),
+        F.percentile_approx("lag", list(LAG_QUANTILES), accuracy).alias("_q"),
+        F.max("lag").cast("bigint").alias("max_days"),
+    )
+    return g.select("platform", "payments", F.col("_q")[0].cast("bigint").alias("median_days"),
+                    F.col("_q")[1].cast("bigint").alias("p90_days"), F.col("_q")[2].cast("bigint").alias("p99_days"),
+                    "max_days")
+
+
+# Age buckets (days waited, inclusive bounds) for unpaid orders.
+AGE_BUCKETS = (("0-7", 0, 7), ("8-30", 8, 30), ("31-90", 31, 90), ("91+", 91, None))
+
+
+def missing_aging(classified: DataFrame, as_of_day: Column) -> DataFrame:
+    """Unpaid orders by days waited at ``as_of_day`` (a date column or scalar), per platform and age bucket."""
+    age = F.datediff(as_of_day, F.col("created_day"))
+    bucket = None
+    for name, lo, hi in AGE_BUCKETS:
+        cond = (age >= lo) if hi is None else (age >= lo) & (age <= hi)
+        bucket = (F.when if bucket is None else bucket.when)(cond, F.lit(name))
+    bucket = bucket.otherwise(F.lit("unknown"))
+    return (
+        classified.where(F.col("classification") == MISSING)
+        .groupBy("platform", bucket.alias("age_bucket"))
+        .agg(F.count(F.lit(1)).cast("bigint").alias("orders"),
+             F.sum("expected_net").cast(MONEY).alias("expected_net"))
+    )

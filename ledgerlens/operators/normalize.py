@@ -104,10 +104,16 @@ def dedup_orders(lines: DataFrame) -> DataFrame:
         F.min_by("platform_fee", "src_row").alias("platform_fee"),
         F.min("src_row").alias("order_pos"),
         F.count(F.lit(1)).alias("lines"),
+        F.min_by(created_day(F.col("created_at")), "src_row").alias("created_day"),
     )
     return orders.withColumn("currency", _currency_of(PLATFORMS))
 
 
+def created_day(created_at: Column) -> Column:
+    """The calendar day an order was placed: the leading YYYY-MM-DD of its timestamp text (null if none)."""
+    return F.try_to_date(F.substring(created_at, 1, 10), "yyyy-MM-dd")
+
+
 def _currency_of(platforms: Mapping[str, PlatformSpec]) -> Column:
     out = None
     for spec in platforms.values():

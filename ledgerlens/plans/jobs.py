@@ -213,6 +213,24 @@ def approx_difference_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return analysis.approx_difference_quantiles(run_of(spark, folder).classified)
 
 
+def payment_lag(spark: SparkSession, folder: str) -> DataFrame:
+    return analysis.payment_lag(run_of(spark, folder).classified)
+
+
+def latest_load_day(inputs: RawInputs):
+    """The UTC day of the latest load across the inputs, as a scalar subquery column."""
+    from ledgerlens.functions.text import utc_day
+    from ledgerlens.operators.normalize import union_all
+
+    days = union_all([df.select(F.max("loaded_at").alias("t")) for df in [*inputs.exports.values(), inputs.ledger]])
+    return days.select(utc_day(F.max("t"))).scalar()
+
+
+def missing_aging(spark: SparkSession, folder: str) -> DataFrame:
+    inputs = ingest(spark, folder)
+    return analysis.missing_aging(reconcile(inputs).classified, latest_load_day(inputs))
+
+
 # -- run figures and reports ----------------------------------------------------
 
 def _figures(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:

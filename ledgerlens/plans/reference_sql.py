@@ -84,11 +84,11 @@ def base_ctes(prefix: str = "", threshold: str = "2.00", cutoff: str | None = No
 {p}orders AS (
   SELECT order_id, platform, source_rank, arg_min(total, src_row) AS total,
          arg_min(platform_fee, src_row) AS platform_fee, 'USD' AS currency, min(src_row) AS order_pos,
-         count(*) AS lines
+         count(*) AS lines, arg_min(TRY_CAST(substr(created_at, 1, 10) AS DATE), src_row) AS created_day
   FROM {p}lines GROUP BY order_id, platform, source_rank),
 {p}ledger AS ({_ledger_sql(where)}),
 {p}matched AS (
-  SELECT o.order_id, o.platform, o.source_rank, o.order_pos, o.total, o.platform_fee, l.transaction_id,
+  SELECT o.order_id, o.platform, o.source_rank, o.order_pos, o.total, o.platform_fee, o.created_day, l.transaction_id,
          l.trade_date, l.settlement_amount, l.channel_fee, l.exchange_rate, l.ledger_pos,
          l.ledger_pos IS NOT NULL AS has_settlement
   FROM {p}orders o LEFT JOIN {p}ledger l ON o.order_id IS NOT DISTINCT FROM l.order_id),
@@ -424,6 +424,13 @@ REFERENCE_SQL: dict[str, str] = {
     "run_history": RUN_HISTORY_SQL,
     "reconcile_run": _with(f"SELECT {_stamp_sql()} AS run_id, {SUBTAG_COLS} FROM recon"),
     "reconcile_incremental": _with(f"SELECT {SUBTAG_COLS} FROM recon"),
+    "missing_aging": _with(
+        f", latest_day AS (SELECT max(d) AS d FROM (SELECT max(day) AS d FROM lines UNION ALL SELECT max(day) FROM ledger)) "
+        "SELECT platform, CASE WHEN age BETWEEN 0 AND 7 THEN '0-7' WHEN age BETWEEN 8 AND 30 THEN '8-30' "
+        "WHEN age BETWEEN 31 AND 90 THEN '31-90' WHEN age >= 91 THEN '91+' ELSE 'unknown' END AS age_bucket, "
+        "count(*)::BIGINT AS orders, CAST(sum(expected_net) AS DECIMAL(18,4)) AS expected_net "
+        "FROM (SELECT r.*, date_diff('day', r.created_day, (SELECT d FROM latest_day)) AS age FROM recon r "
+        "WHERE classification = 'missing') GROUP BY 1, 2"),
 }
 
 # Streams and other forms that must end equal to the batch run over the full tables.

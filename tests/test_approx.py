@@ -31,3 +31,21 @@ def test_quantiles_are_actual_values_near_their_rank(spark, small):
         hi = sum(v <= r.value for v in values)
         target = r.q * n
         assert lo - 0.01 * n - 1 <= target <= hi + 0.01 * n + 1
+
+
+def test_payment_lag_quantiles_near_exact(spark, small):
+    import datetime as dt
+
+    run = jobs.run_of(spark, small)
+    lags = {}
+    for r in run.classified.where("has_settlement").select("platform", "trade_date", "created_day").collect():
+        if r.created_day is None:
+            continue
+        lags.setdefault(r.platform, []).append((dt.date.fromisoformat(r.trade_date) - r.created_day).days)
+    for r in jobs.payment_lag(spark, small).collect():
+        values = sorted(lags[r.platform])
+        n = len(values)
+        assert r.payments == n and r.max_days == values[-1]
+        for q, got in ((0.5, r.median_days), (0.9, r.p90_days), (0.99, r.p99_days)):
+            lo, hi = sum(v < got for v in values), sum(v <= got for v in values)
+            assert lo - 0.01 * n - 1 <= q * n <= hi + 0.01 * n + 1
