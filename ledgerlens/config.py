@@ -64,11 +64,17 @@ class PlatformSpec:
     file_columns: Mapping[str, str]
     extra_money: tuple[str, ...] = ()
     extra_file_money: tuple[str, ...] = ()
+    other_columns: tuple[str, ...] = ()
     currency: str = "USD"
 
     def money_columns(self) -> tuple[str, ...]:
         return tuple(self.columns[f] for f in AMOUNT_FIELDS if f in self.columns) + self.extra_money
 
+    def table_schema(self) -> str:
+        """The fixed schema of the warehouse table: every column text, plus position and load time."""
+        names = list(dict.fromkeys([*self.columns.values(), *self.extra_money, *self.other_columns]))
+        return ", ".join(f"`{n}` string" for n in names) + ", src_row bigint, loaded_at timestamp"
+
 
 def _frozen(d: dict) -> Mapping[str, str]:
     return MappingProxyType(dict(d))
@@ -90,6 +96,7 @@ SHOPIFY = PlatformSpec(
         "item_total": "Item Total", "shipping": "Shipping", "tax": "Tax",
         "total": "Total", "platform_fee": "Transaction Fee",
     }),
+    other_columns=("payment_status", "gateway", "payout_id"),
 )
 
 AMAZON = PlatformSpec(
@@ -109,6 +116,7 @@ AMAZON = PlatformSpec(
     }),
     extra_money=("fba_fees",),
     extra_file_money=("fba-fees",),
+    other_columns=("settlement_id",),
 )
 
 TIKTOK = PlatformSpec(
@@ -126,6 +134,7 @@ TIKTOK = PlatformSpec(
         "item_total": "Subtotal", "shipping": "Delivery Fee", "tax": "Sales Tax",
         "total": "Gross Amount", "platform_fee": "Platform Fee",
     }),
+    other_columns=("order_status",),
 )
 
 PLATFORMS: Mapping[str, PlatformSpec] = MappingProxyType({p.name: p for p in (SHOPIFY, AMAZON, TIKTOK)})
@@ -158,6 +167,10 @@ LEDGER = LedgerSpec(
     }),
 )
 LEDGER_REQUIRED = ("order_id", "settlement_amount")
+
+
+def ledger_table_schema() -> str:
+    return ", ".join(f"`{n}` string" for n in LEDGER.columns.values()) + ", src_row bigint, loaded_at timestamp"
 LEDGER_MONEY = ("income", "outlay", "channel_fee", "exchange_rate", "settlement_amount")
 
 REPORT_FILES_TABLE = "report_files"

@@ -30,9 +30,8 @@ def with_difference(matched: DataFrame) -> DataFrame:
     Positive means underpaid.  Exact decimal arithmetic, no rounding.
     """
     net = (F.col("total") - F.col("platform_fee")).cast(MONEY)
-    return matched.withColumn("expected_net", net).withColumn(
-        "difference", (F.col("expected_net") - F.coalesce(F.col("settlement_amount"), F.lit(0).cast(MONEY))).cast(MONEY)
-    )
+    paid = F.coalesce(F.col("settlement_amount"), F.lit(0).cast(MONEY))
+    return matched.withColumns({"expected_net": net, "difference": (net - paid).cast(MONEY)})
 
 
 def classification_at(threshold, fee_tolerance=DEFAULT_RULES.fee_tolerance) -> Column:

@@ -125,9 +125,11 @@ def reconcile_join(orders: DataFrame, ledger: DataFrame, salts: int | None = Non
         .when(has_o, F.lit(DROP))
         .otherwise(F.lit(ORPHAN))
     )
-    out = (j.withColumn("kind", kind).where(F.col("kind") != DROP)
-           .withColumn("order_id", F.when(has_o, F.col("order_id")).otherwise(F.col("_lid")))
-           .withColumn("has_settlement", has_l))
+    out = j.withColumns({
+        "kind": kind,
+        "order_id": F.when(has_o, F.col("order_id")).otherwise(F.col("_lid")),
+        "has_settlement": has_l,
+    }).where(F.col("kind") != DROP)
     return out.drop("_o", "_l", "_salt", "_lsalt", "_lid")
 
 

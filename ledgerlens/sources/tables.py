@@ -15,7 +15,9 @@ from typing import Iterable, Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.config import DEFAULT_PLATFORMS, LEDGER, PLATFORMS, REPORT_FILES_TABLE
+from pyspark.sql.types import StructType
+
+from ledgerlens.config import DEFAULT_PLATFORMS, LEDGER, PLATFORMS, REPORT_FILES_TABLE, ledger_table_schema
 from ledgerlens.operators.normalize import platform_spec
 from ledgerlens.sources.paths import read_table, try_read_table
 
@@ -32,12 +34,25 @@ class RawInputs:
         return RawInputs({k: v.where(cond) for k, v in self.exports.items()}, self.ledger.where(cond))
 
 
+def conform(df: DataFrame, schema: str) -> DataFrame:
+    """Project a table onto its fixed schema: columns cast to their fixed types, extras dropped.
+
+    An absent column is left out (not invented), so the normaliser can name
+    a missing required column and give optional ones typed nulls.
+    """
+    fields = StructType.fromDDL(schema).fields
+    present = {c.lower(): c for c in df.columns}
+    return df.select(*[F.col(f"`{present[f.name.lower()]}`").cast(f.dataType).alias(f.name)
+                       for f in fields if f.name.lower() in present])
+
+
 def read_export(spark: SparkSession, folder: str, platform: str) -> DataFrame:
-    return read_table(spark, folder, platform_spec(platform).table)
+    spec = platform_spec(platform)
+    return conform(read_table(spark, folder, spec.table), spec.table_schema())
 
 
 def read_ledger(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, LEDGER.table)
+    return conform(read_table(spark, folder, LEDGER.table), ledger_table_schema())
 
 
 def read_report_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,8 +70,9 @@ def ingest(spark: SparkSession, folder: str, platforms: Iterable[str] = DEFAULT_
     for name in sorted(names, key=lambda n: PLATFORMS[n].rank):
         df = try_read_table(spark, folder, PLATFORMS[name].table)
         if df is not None:
-            exports[name] = df
+            exports[name] = conform(df, PLATFORMS[name].table_schema())
     ledger = try_read_table(spark, folder, LEDGER.table)
+    ledger = None if ledger is None else conform(ledger, ledger_table_schema())
     missing = []
     if not exports:
         missing.append("every order export (" + ", ".join(PLATFORMS[n].table for n in names) + ")")
