@@ -18,12 +18,20 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def require_checkpoint_dir(spark: SparkSession) -> str:
+    """The shared checkpoint folder; a single-machine (local master) session without one gets a fresh scratch folder.
+
+    On a cluster the folder must be shared by every executor, so an unset
+    setting is an error there rather than a silent machine-local default.
+    """
     d = checkpoint_dir(spark)
-    if not d:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: jobs that cut lineage need a shared, reliable folder"
-        )
-    return d
+    if d:
+        return d
+    if spark.sparkContext.master.startswith("local"):
+        import tempfile
+
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerlens-checkpoints-"))
+        return spark.sparkContext.getCheckpointDir()
+    raise RuntimeError("spark.checkpoint.dir is not set: jobs that cut lineage need a shared, reliable folder")
 
 
 def table_path(folder: str, name: str) -> str:
