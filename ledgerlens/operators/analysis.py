@@ -8,7 +8,7 @@ whose group could hold an unbounded share of rows in one collected list.
 from __future__ import annotations
 
 from decimal import Decimal
-from typing import Iterable, Mapping, Sequence
+from typing import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from ledgerlens.config import (
     AMOUNT_FIELDS, FEE, LEDGER, LEDGER_MONEY, MATCHED, MISSING, MONEY, PLATFORMS, RATE, REVIEW, PlatformSpec,
 )
-from ledgerlens.functions.money import is_number, parse_money
-from ledgerlens.operators.classify import classification_at, is_anomaly
+from ledgerlens.functions.money import is_number
+from ledgerlens.operators.classify import classification_at
 from ledgerlens.operators.normalize import union_all
 from ledgerlens.config import DEFAULT_RULES, Rules
 

@@ -24,7 +24,6 @@ and a payment whose order lands later stops being an orphan.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
