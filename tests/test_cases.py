@@ -154,3 +154,21 @@ def test_many_blank_payments_each_pair_once_with_the_null_order(spark):
     assert Counter((r.platform, r.transaction_id) for r in rows) == Counter(
         (p, f"P{i}") for p in ("shopify", "amazon") for i in range(40))
     assert run.orphans.count() == 0
+
+
+def test_absent_export_table_is_skipped(spark, scratch):
+    ins = inputs(spark, shopify=[shop("#1", "10.00", "0.00", 0)], tiktok=[ttk("T1", "20.00", "1.00", 0)],
+                 ledger=[pay("P1", "#1", "10.00", "0", 0)])
+    ins.exports["shopify"].write.parquet(f"{scratch}/shopify_export.parquet")
+    ins.exports["tiktok"].write.parquet(f"{scratch}/tiktok_export.parquet")
+    ins.ledger.write.parquet(f"{scratch}/settlement_ledger.parquet")
+    got = sorted((r.platform, r.source_rank) for r in jobs.ingest_sources(spark, scratch).collect())
+    assert got == [("shopify", 0), ("tiktok", 2)]
+    assert jobs.platform_list(spark, scratch).first().platforms == "shopify、tiktok"
+
+
+def test_absent_ledger_table_fails(spark, scratch):
+    inputs(spark, shopify=[shop("#1", "10.00", "0.00", 0)]).exports["shopify"].write.parquet(
+        f"{scratch}/shopify_export.parquet")
+    with pytest.raises(FileNotFoundError, match="settlement ledger"):
+        jobs.ingest_sources(spark, scratch)
