@@ -89,3 +89,32 @@ def test_laws_on_generated_runs(spark, orders, payments):
     assert orphans == expected_orphans
     assert len(matched_ledger) + orphans == len(payments)
     assert all(r.classification in ("matched", "fee", "review", "missing") for r in rows)
+
+
+def test_threshold_sweep_laws(spark, small):
+    rows = jobs.threshold_sweep(spark, small).collect()
+    assert len(rows) == 5
+    assert len({(r.total, r.missing) for r in rows}) == 1
+    for r in rows:
+        assert r.matched + r.fee + r.review + r.missing == r.total
+    at_two = [r for r in rows if str(r.threshold) == "2.0000"][0]
+    c = jobs.class_counts(spark, small).first()
+    assert (at_two.matched, at_two.fee, at_two.review, at_two.anomalies) == (c.matched, c.fee, c.review, c.anomalies)
+    anomalies = [r.anomalies for r in sorted(rows, key=lambda r: r.threshold)]
+    assert anomalies == sorted(anomalies, reverse=True)
+
+
+def test_backfill_last_day_equals_full_run(spark, small):
+    last = jobs.backfill_daily_runs(spark, small).orderBy(F.col("run_date").desc()).first()
+    c = jobs.class_counts(spark, small).first()
+    assert (last.total, last.matched, last.fee, last.review, last.missing, last.anomalies) == tuple(c)
+    assert last.orphan_count == jobs.orphan_summary(spark, small).first().orphan_count
+
+
+def test_ranks_are_dense_and_follow_the_gap(spark, small):
+    rows = jobs.anomalies_ranked(spark, small).orderBy("rank").collect()
+    assert [r.rank for r in rows] == list(range(1, len(rows) + 1))
+    gaps = [abs(r.difference) for r in rows]
+    assert gaps == sorted(gaps, reverse=True)
+    detail = jobs.report_detail(spark, small).select("row_no").collect()
+    assert sorted(r.row_no for r in detail) == list(range(1, len(detail) + 1))
