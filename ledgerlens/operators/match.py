@@ -91,37 +91,66 @@ def unpaid_orders(orders: DataFrame, ledger: DataFrame) -> DataFrame:
 ROW, ORPHAN, DROP = "row", "orphan", "drop"
 
 
-def reconcile_join(orders: DataFrame, ledger: DataFrame, salts: int | None = None) -> DataFrame:
+# A key is heavy - and gets salted - when it holds at least this many ledger rows
+# and at least this share of the ledger; the share caps heavy keys at 10,000.
+HEAVY_FLOOR_ROWS = 100_000
+HEAVY_SHARE = 1e-4
+
+
+def heavy_ids(ledger: DataFrame, heavy_rows: int | None = None) -> DataFrame:
+    """Order ids (null included) holding so many ledger rows that one task should not join them alone.
+
+    One partial-then-final count over the ledger's id column.  The result is
+    at most ``1 / HEAVY_SHARE`` rows (a key must hold that share of the
+    ledger), so it is safe to broadcast; ``heavy_rows`` fixes the threshold
+    instead (tests use it on small inputs).
+    """
+    counts = ledger.groupBy("order_id").agg(F.count(F.lit(1)).alias("_n"))
+    if heavy_rows is None:
+        share = ledger.select((F.count(F.lit(1)) * F.lit(HEAVY_SHARE)).alias("s")).scalar()
+        limit = F.greatest(F.lit(HEAVY_FLOOR_ROWS).cast("double"), share)
+    else:
+        limit = F.lit(heavy_rows)
+    return counts.where(F.col("_n") >= limit).select(F.col("order_id").alias("_hid"))
+
+
+def _flag_heavy(df: DataFrame, heavy: DataFrame, name: str) -> DataFrame:
+    # the same broadcast side for orders and ledger, so it is built once and reused
+    side = F.broadcast(heavy.withColumn("_heavy", F.lit(True)))
+    flagged = df.join(side, df["order_id"].eqNullSafe(side["_hid"]), "left").drop("_hid")
+    return flagged.withColumn(name, F.coalesce(F.col("_heavy"), F.lit(False))).drop("_heavy")
+
+
+def reconcile_join(orders: DataFrame, ledger: DataFrame, salts: int | None = None,
+                   heavy_rows: int | None = None) -> DataFrame:
     """Orders and ledger rows in ONE full outer join: pairs, unpaid orders and orphans together.
 
     ``kind`` is 'row' for an order-payment pair or an unpaid order (then
     ``has_settlement`` is false) and 'orphan' for a ledger row that names no
     order; ledger columns keep their names, ``order_id`` is the order's id
-    (the ledger's for orphans).
-
-    The null id is the one hot key (blank ledger ids of withdrawals and
-    adjustments).  It is salted: each blank-id ledger row gets a salt from
-    a hash of its own columns, and each null-id order - at most one per
-    platform - is copied once per salt, so the hot key spreads over every
-    shuffle partition while each pair still meets exactly once.  Copies of
-    a null-id order that found no payment are dropped, except one (salt 0)
-    when the ledger has no blank id at all; that fact is a one-value scalar
-    subquery over the ledger's id column.
+    (the ledger's for orphans).  Null ids equal each other.
+
+    Hot keys are salted.  The blank ledger id (withdrawals, adjustments) is
+    the usual one, but any id can be: ``heavy_ids`` finds them.  Ledger rows
+    of a heavy id take a salt from a hash of their own columns, and the
+    orders with that id - at most one per platform - are copied once per
+    salt, so the key spreads over every shuffle partition while each pair
+    still meets exactly once.  A heavy id always has payments, so copies that
+    met none are dropped; every other key keeps its single, unsalted copy and
+    ordinary full-outer-join semantics.
     """
     salts = salts or int(orders.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    no_id = F.col("order_id").isNull()
-    o = orders.withColumn("_o", F.lit(True)).withColumn(
-        "_salt", F.explode(F.when(no_id, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))))
-    lsalt = F.when(F.col("_lid").isNull(), F.pmod(F.xxhash64("transaction_id", "ledger_pos", "trade_date"), F.lit(salts)))
-    l = (ledger.withColumnRenamed("order_id", "_lid").withColumn("_l", F.lit(True))
-         .withColumn("_lsalt", F.coalesce(lsalt, F.lit(0)).cast("int")))
+    heavy = heavy_ids(ledger, heavy_rows)
+    o = _flag_heavy(orders, heavy, "_oh").withColumn("_o", F.lit(True)).withColumn(
+        "_salt", F.explode(F.when(F.col("_oh"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))))
+    lsalt = F.pmod(F.xxhash64("transaction_id", "ledger_pos", "trade_date"), F.lit(salts))
+    l = (_flag_heavy(ledger, heavy, "_lh").withColumnRenamed("order_id", "_lid")
+         .withColumns({"_l": F.lit(True), "_lsalt": F.when(F.col("_lh"), lsalt).otherwise(F.lit(0)).cast("int")}))
     j = o.join(l, o["order_id"].eqNullSafe(l["_lid"]) & (o["_salt"] == l["_lsalt"]), "full_outer")
-    blank_seen = ledger.where(no_id).select((F.count(F.lit(1)) > 0).alias("seen")).scalar()
     has_o, has_l = F.col("_o").isNotNull(), F.col("_l").isNotNull()
     kind = (
         F.when(has_o & has_l, F.lit(ROW))
-        .when(has_o & F.col("order_id").isNotNull(), F.lit(ROW))
-        .when(has_o & (F.col("_salt") == 0) & ~blank_seen, F.lit(ROW))
+        .when(has_o & ~F.col("_oh"), F.lit(ROW))
         .when(has_o, F.lit(DROP))
         .otherwise(F.lit(ORPHAN))
     )
@@ -130,7 +159,7 @@ def reconcile_join(orders: DataFrame, ledger: DataFrame, salts: int | None = Non
         "order_id": F.when(has_o, F.col("order_id")).otherwise(F.col("_lid")),
         "has_settlement": has_l,
     }).where(F.col("kind") != DROP)
-    return out.drop("_o", "_l", "_salt", "_lsalt", "_lid")
+    return out.drop("_o", "_l", "_oh", "_lh", "_salt", "_lsalt", "_lid")
 
 
 def match_orders(orders: DataFrame, ledger: DataFrame) -> DataFrame:

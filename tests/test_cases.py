@@ -172,3 +172,21 @@ def test_absent_ledger_table_fails(spark, scratch):
         f"{scratch}/shopify_export.parquet")
     with pytest.raises(FileNotFoundError, match="settlement ledger"):
         jobs.ingest_sources(spark, scratch)
+
+
+def test_salted_heavy_keys_give_the_same_rows(spark):
+    from ledgerlens.operators.match import reconcile_join
+
+    ins = inputs(
+        spark,
+        shopify=[shop("#1", "10.00", "0.00", 0), shop(None, "7.00", "0.00", 1), shop("#3", "9.00", "0.00", 2)],
+        amazon=[amz("#1", "10.00", "0.00", 0)],
+        ledger=[pay(f"P{i}", "#1" if i % 3 else None, "1.00", "0", i) for i in range(30)]
+               + [pay("Q1", "#3", "9.00", "0", 40), pay("Q2", "#404", "2.00", "0", 41)],
+    )
+    run = reconcile(ins)
+    plain = reconcile_join(run.orders, run.ledger, salts=4, heavy_rows=10**9)
+    salted = reconcile_join(run.orders, run.ledger, salts=4, heavy_rows=2)
+    key = ["kind", "order_id", "platform", "transaction_id", "has_settlement"]
+    assert Counter(map(tuple, salted.select(*key).collect())) == Counter(map(tuple, plain.select(*key).collect()))
+    assert salted.where("kind = 'orphan'").count() == 1
