@@ -95,15 +95,21 @@ ROW, ORPHAN, DROP = "row", "orphan", "drop"
 # and at least this share of the ledger; the share caps heavy keys at 10,000.
 HEAVY_FLOOR_ROWS = 100_000
 HEAVY_SHARE = 1e-4
+# Ledger rows per salt of a heavy key: its salt count is its rows / this, at most the partition count.
+ROWS_PER_SALT = 100_000
 
 
-def heavy_ids(ledger: DataFrame, heavy_rows: int | None = None) -> DataFrame:
+def heavy_ids(ledger: DataFrame, salts: int, heavy_rows: int | None = None,
+              rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
     """Order ids (null included) holding so many ledger rows that one task should not join them alone.
 
-    One partial-then-final count over the ledger's id column.  The result is
-    at most ``1 / HEAVY_SHARE`` rows (a key must hold that share of the
-    ledger), so it is safe to broadcast; ``heavy_rows`` fixes the threshold
-    instead (tests use it on small inputs).
+    One partial-then-final count over the ledger's id column gives, per heavy
+    key, ``_nsalt``: how many salts to spread it over, so that each salt gets
+    about ``rows_per_salt`` rows.  The result is at most ``1 / HEAVY_SHARE``
+    rows (a key must hold that share of the ledger), so it is safe to
+    broadcast, and the order copies it causes total at most
+    ledger rows / ``rows_per_salt`` plus one per heavy key.  ``heavy_rows``
+    fixes the threshold instead (tests use it on small inputs).
     """
     counts = ledger.groupBy("order_id").agg(F.count(F.lit(1)).alias("_n"))
     if heavy_rows is None:
@@ -111,18 +117,20 @@ def heavy_ids(ledger: DataFrame, heavy_rows: int | None = None) -> DataFrame:
         limit = F.greatest(F.lit(HEAVY_FLOOR_ROWS).cast("double"), share)
     else:
         limit = F.lit(heavy_rows)
-    return counts.where(F.col("_n") >= limit).select(F.col("order_id").alias("_hid"))
+    nsalt = F.least(F.lit(salts), F.ceil(F.col("_n") / F.lit(rows_per_salt))).cast("int")
+    return counts.where(F.col("_n") >= limit).select(F.col("order_id").alias("_hid"), nsalt.alias("_nsalt"))
 
 
 def _flag_heavy(df: DataFrame, heavy: DataFrame, name: str) -> DataFrame:
+    """Add ``name``: the row's salt count (1 for keys that are not heavy)."""
     # the same broadcast side for orders and ledger, so it is built once and reused
-    side = F.broadcast(heavy.withColumn("_heavy", F.lit(True)))
+    side = F.broadcast(heavy)
     flagged = df.join(side, df["order_id"].eqNullSafe(side["_hid"]), "left").drop("_hid")
-    return flagged.withColumn(name, F.coalesce(F.col("_heavy"), F.lit(False))).drop("_heavy")
+    return flagged.withColumn(name, F.coalesce(F.col("_nsalt"), F.lit(1))).drop("_nsalt")
 
 
 def reconcile_join(orders: DataFrame, ledger: DataFrame, salts: int | None = None,
-                   heavy_rows: int | None = None) -> DataFrame:
+                   heavy_rows: int | None = None, rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
     """Orders and ledger rows in ONE full outer join: pairs, unpaid orders and orphans together.
 
     ``kind`` is 'row' for an order-payment pair or an unpaid order (then
@@ -131,26 +139,27 @@ def reconcile_join(orders: DataFrame, ledger: DataFrame, salts: int | None = Non
     (the ledger's for orphans).  Null ids equal each other.
 
     Hot keys are salted.  The blank ledger id (withdrawals, adjustments) is
-    the usual one, but any id can be: ``heavy_ids`` finds them.  Ledger rows
-    of a heavy id take a salt from a hash of their own columns, and the
-    orders with that id - at most one per platform - are copied once per
-    salt, so the key spreads over every shuffle partition while each pair
-    still meets exactly once.  A heavy id always has payments, so copies that
+    the usual one, but any id can be: ``heavy_ids`` finds them and sizes a
+    salt count for each.  Ledger rows of a heavy id take a salt from a hash
+    of their own columns, and the orders with that id - at most one per
+    platform - are copied once per salt, so the key spreads over many
+    shuffle partitions while each pair still meets exactly once.  A heavy id always has payments, so copies that
     met none are dropped; every other key keeps its single, unsalted copy and
     ordinary full-outer-join semantics.
     """
     salts = salts or int(orders.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    heavy = heavy_ids(ledger, heavy_rows)
+    heavy = heavy_ids(ledger, salts, heavy_rows, rows_per_salt)
     o = _flag_heavy(orders, heavy, "_oh").withColumn("_o", F.lit(True)).withColumn(
-        "_salt", F.explode(F.when(F.col("_oh"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))))
-    lsalt = F.pmod(F.xxhash64("transaction_id", "ledger_pos", "trade_date"), F.lit(salts))
+        "_salt", F.explode(F.sequence(F.lit(0), F.col("_oh") - 1)))
+    lsalt = F.pmod(F.xxhash64("transaction_id", "ledger_pos", "trade_date"), F.col("_lh"))
     l = (_flag_heavy(ledger, heavy, "_lh").withColumnRenamed("order_id", "_lid")
-         .withColumns({"_l": F.lit(True), "_lsalt": F.when(F.col("_lh"), lsalt).otherwise(F.lit(0)).cast("int")}))
+         .withColumns({"_l": F.lit(True), "_lsalt": lsalt.cast("int")}))
     j = o.join(l, o["order_id"].eqNullSafe(l["_lid"]) & (o["_salt"] == l["_lsalt"]), "full_outer")
     has_o, has_l = F.col("_o").isNotNull(), F.col("_l").isNotNull()
+    # an order copy that met no payment stands for a missing order only when it is its key's sole copy
     kind = (
         F.when(has_o & has_l, F.lit(ROW))
-        .when(has_o & ~F.col("_oh"), F.lit(ROW))
+        .when(has_o & (F.col("_oh") == 1), F.lit(ROW))
         .when(has_o, F.lit(DROP))
         .otherwise(F.lit(ORPHAN))
     )

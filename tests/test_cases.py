@@ -186,7 +186,9 @@ def test_salted_heavy_keys_give_the_same_rows(spark):
     )
     run = reconcile(ins)
     plain = reconcile_join(run.orders, run.ledger, salts=4, heavy_rows=10**9)
-    salted = reconcile_join(run.orders, run.ledger, salts=4, heavy_rows=2)
     key = ["kind", "order_id", "platform", "transaction_id", "has_settlement"]
-    assert Counter(map(tuple, salted.select(*key).collect())) == Counter(map(tuple, plain.select(*key).collect()))
-    assert salted.where("kind = 'orphan'").count() == 1
+    want = Counter(map(tuple, plain.select(*key).collect()))
+    for per_salt in (1, 3, 100):   # 4, 4 and 1 salts for the heavy keys
+        salted = reconcile_join(run.orders, run.ledger, salts=4, heavy_rows=2, rows_per_salt=per_salt)
+        assert Counter(map(tuple, salted.select(*key).collect())) == want
+    assert plain.where("kind = 'orphan'").count() == 1
