@@ -44,7 +44,7 @@ def inputs(spark, shopify=None, amazon=None, tiktok=None, ledger=()):
 
 
 def golden(spark):
-    """The reference's four demo files, as warehouse tables."""
+    """A small sample run: seven orders on three platforms and five payments, as warehouse tables."""
     return inputs(
         spark,
         shopify=[shop("#1001-SHOP", "102.00", "2.50", 0, "SHOE-BLK-42"), shop("#1001-SHOP", "102.00", "2.50", 1, "SOCK"),
