@@ -12,7 +12,7 @@ from decimal import Decimal
 from types import MappingProxyType
 from typing import Mapping
 
-from pyspark.sql.types import DecimalType
+from pyspark.sql.types import DecimalType, LongType, StringType, StructField, StructType, TimestampType
 
 MONEY = DecimalType(18, 4)
 RATE = DecimalType(18, 6)
@@ -70,10 +70,15 @@ class PlatformSpec:
     def money_columns(self) -> tuple[str, ...]:
         return tuple(self.columns[f] for f in AMOUNT_FIELDS if f in self.columns) + self.extra_money
 
-    def table_schema(self) -> str:
+    def table_schema(self) -> StructType:
         """The fixed schema of the warehouse table: every column text, plus position and load time."""
         names = list(dict.fromkeys([*self.columns.values(), *self.extra_money, *self.other_columns]))
-        return ", ".join(f"`{n}` string" for n in names) + ", src_row bigint, loaded_at timestamp"
+        return _raw_schema(names)
+
+
+def _raw_schema(text_columns: list[str]) -> StructType:
+    return StructType([StructField(n, StringType()) for n in text_columns]
+                      + [StructField("src_row", LongType()), StructField("loaded_at", TimestampType())])
 
 
 def _frozen(d: dict) -> Mapping[str, str]:
@@ -169,8 +174,8 @@ LEDGER = LedgerSpec(
 LEDGER_REQUIRED = ("order_id", "settlement_amount")
 
 
-def ledger_table_schema() -> str:
-    return ", ".join(f"`{n}` string" for n in LEDGER.columns.values()) + ", src_row bigint, loaded_at timestamp"
+def ledger_table_schema() -> StructType:
+    return _raw_schema(list(LEDGER.columns.values()))
 LEDGER_MONEY = ("income", "outlay", "channel_fee", "exchange_rate", "settlement_amount")
 
 REPORT_FILES_TABLE = "report_files"

@@ -34,14 +34,17 @@ class RawInputs:
         return RawInputs({k: v.where(cond) for k, v in self.exports.items()}, self.ledger.where(cond))
 
 
-def conform(df: DataFrame, schema: str) -> DataFrame:
+def conform(df: DataFrame, schema: StructType) -> DataFrame:
     """Project a table onto its fixed schema: columns cast to their fixed types, extras dropped.
 
     An absent column is left out (not invented), so the normaliser can name
     a missing required column and give optional ones typed nulls.
     """
-    fields = StructType.fromDDL(schema).fields
-    present = {c.lower(): c for c in df.columns}
+    fields = schema.fields
+    actual = df.schema
+    if [(f.name, f.dataType) for f in actual.fields] == [(f.name, f.dataType) for f in fields]:
+        return df
+    present = {f.name.lower(): f.name for f in actual.fields}
     return df.select(*[F.col(f"`{present[f.name.lower()]}`").cast(f.dataType).alias(f.name)
                        for f in fields if f.name.lower() in present])
 
