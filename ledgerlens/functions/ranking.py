@@ -20,9 +20,9 @@ from ledgerlens.sources.paths import require_checkpoint_dir
 def global_row_number(df: DataFrame, order: list[Column], name: str = "row_no") -> DataFrame:
     spark = df.sparkSession
     require_checkpoint_dir(spark)
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # no fixed count: adaptive execution may merge neighbouring ranges, which keeps them in order
     numbered = (
-        df.repartitionByRange(parts, *order)
+        df.repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_pos", F.monotonically_increasing_id())

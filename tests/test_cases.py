@@ -192,3 +192,15 @@ def test_salted_heavy_keys_give_the_same_rows(spark):
         salted = reconcile_join(run.orders, run.ledger, salts=4, heavy_rows=2, rows_per_salt=per_salt)
         assert Counter(map(tuple, salted.select(*key).collect())) == want
     assert plain.where("kind = 'orphan'").count() == 1
+
+
+def test_mistyped_raw_columns_are_read_as_text(spark, scratch):
+    from pyspark.sql import functions as F
+
+    ins = inputs(spark, shopify=[shop("#1", "10.00", "0.00", 0)], ledger=[pay("P1", "#1", "10.00", "0", 0)])
+    # amounts stored as numbers instead of text, as some exports do
+    ins.exports["shopify"].withColumn("total", F.col("total").cast("double")).write.parquet(f"{scratch}/shopify_export.parquet")
+    ins.ledger.withColumn("settlement_amount", F.col("settlement_amount").cast("double")).write.parquet(
+        f"{scratch}/settlement_ledger.parquet")
+    r = jobs.fee_subtag(spark, scratch).first()
+    assert (r.total, r.settlement_amount, r.classification) == (Decimal("10.0000"), Decimal("10.0000"), "matched")
