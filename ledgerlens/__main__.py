@@ -11,6 +11,7 @@ from __future__ import annotations
 import argparse
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from ledgerlens.plans import jobs, output
 
@@ -28,7 +29,8 @@ def main(argv: list[str] | None = None) -> None:
     run_id = a.run_id or output.new_run_id()
     jobs.reconcile_run(spark, a.folder, run_id=run_id, output_root=a.output, threshold=a.threshold,
                        channel=a.channel, webhook_url=a.webhook)
-    for r in output.read_manifest(spark, a.output).where(f"run_id = '{run_id}'").orderBy("output").collect():
+    manifest = output.read_manifest(spark, a.output)
+    for r in manifest.where(F.col("run_id") == run_id).orderBy("output").collect():
         print(f"{r.run_id}\t{r.output}\t{r.rows}")
 
 
