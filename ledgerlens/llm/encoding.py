@@ -23,10 +23,23 @@ _PIECES = re.compile(
     rf"|[{_SPACE}]+(?![^{_SPACE}])"
     rf"|[{_SPACE}]"
 )
+_WORD = re.compile(f" [{_LETTER}]+")
 #: Pieces one process remembers before it starts afresh; bounds its memory.
 MAX_REMEMBERED = 600_000
 
 
+class _Numbers(dict):
+    """Numbers keys in the order of their first use; ``new`` lists those not yet dealt with."""
+
+    def __init__(self) -> None:
+        self.new: list[str] = []
+
+    def __missing__(self, piece: str) -> int:
+        self[piece] = number = len(self)
+        self.new.append(piece)
+        return number
+
+
 class PieceEncoder:
     """Encodes lists of texts into one flat array of ids and the number of ids of each text."""
 
@@ -38,29 +51,41 @@ class PieceEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         self._tokenizer = Tokenizer.from_file(vocabulary)
         self._tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        (space_a,), (a,) = self._split(" a"), self._split("a")
+        self._lead = space_a.removesuffix(a)
+        self._letters = {ord(c): self._split(c)[0] for c in map(chr, range(256)) if _WORD.fullmatch(f" {c}")}
         self._forget()
 
     def _forget(self) -> None:
-        self._known: dict[str, int] = {}
+        self._number = _Numbers()
         self._ids = np.empty(0, np.uint32)
         self._ends = np.zeros(1, np.int64)
 
-    def _learn(self, pieces: list[str]) -> None:
-        groups = [pieces[i : i + 1000] for i in range(0, len(pieces), 1000)]
-        found = self._tokenizer.encode_batch(groups, is_pretokenized=True, add_special_tokens=False)
-        counts = np.concatenate([np.bincount(np.array(e.word_ids, np.int64), minlength=len(g)) for e, g in zip(found, groups)])
-        self._known.update(zip(pieces, range(len(self._known), len(self._known) + len(pieces))))
-        self._ids = np.concatenate([self._ids, *(np.array(e.ids, np.uint32) for e in found)])
-        self._ends = np.concatenate([self._ends, self._ends[-1] + np.cumsum(counts)])
+    def _split(self, text: str) -> list[str]:
+        """What the byte-pair model is given for a text: its words, normalised and spelt in the model's letters."""
+        normal = self._tokenizer.normalizer.normalize_str(text) if self._tokenizer.normalizer else text
+        return [word for word, _ in self._tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
+
+    def _encode_new(self, pieces: list[str]) -> list[list[int]]:
+        """Words of plain letters go straight to the model, letter by letter as the tokenizer would spell them."""
+        model = self._tokenizer.model.tokenize
+        found = [[t.id for t in model(self._lead + p[1:].translate(self._letters))] if _WORD.fullmatch(p) else None for p in pieces]
+        rest = self._tokenizer.encode_batch([p for p, ids in zip(pieces, found) if ids is None], add_special_tokens=False)
+        others = iter(rest)
+        return [next(others).ids if ids is None else ids for ids in found]
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        per_text = [_PIECES.findall(t) for t in texts]
-        pieces = list(chain.from_iterable(per_text))
-        if len(self._known) > MAX_REMEMBERED:
+        if len(self._number) > MAX_REMEMBERED:
             self._forget()
-        if new := set(pieces).difference(self._known):
-            self._learn(sorted(new))
-        which = np.fromiter(map(self._known.__getitem__, pieces), np.int64, len(pieces))
+        per_text = [_PIECES.findall(t) for t in texts]
+        count = sum(map(len, per_text))
+        which = np.fromiter(map(self._number.__getitem__, chain.from_iterable(per_text)), np.int64, count)
+        if new := self._number.new:
+            found = [ids for at in range(0, len(new), 2000) for ids in self._encode_new(new[at : at + 2000])]
+            counts = np.fromiter(map(len, found), np.int64, len(found))
+            self._ids = np.concatenate([self._ids, np.fromiter(chain.from_iterable(found), np.uint32, int(counts.sum()))])
+            self._ends = np.concatenate([self._ends, self._ends[-1] + np.cumsum(counts)])
+            self._number.new = []
         first = self._ends[which]
         counts = self._ends[which + 1] - first
         before = np.concatenate([[0], np.cumsum(counts)])

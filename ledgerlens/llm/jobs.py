@@ -6,8 +6,9 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ledgerlens.llm import packing, token_files
+from ledgerlens.llm import mixing, packing, secrets, simhash, token_files
 from ledgerlens.sources.paths import read_table, require_checkpoint_dir
 
 
@@ -31,3 +32,19 @@ def token_file_index(spark: SparkSession, folder: str) -> DataFrame:
     path = new_folder(spark, "token-files")
     token_files.write_token_files(read_table(spark, folder, "documents"), path, vocabulary("word_bpe_49k.json"))
     return token_files.token_index(spark, path)
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Find credentials, access keys and long hexadecimal strings in every document."""
+    return secrets.secret_report(secrets.find_secrets(read_table(spark, folder, "documents")))
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Group documents whose fingerprints of three-word shingles differ in at most 3 bits."""
+    return simhash.simhash_groups(read_table(spark, folder, "documents"), shingle_words=3, radius=3)
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Mix the documents' sources at weights 3, 1, 2 into one and a half times all words."""
+    mixed = mixing.mix_sources(read_table(spark, folder, "documents"), weights=(3, 1, 2), share=1.5, most=2)
+    return mixed.withColumn("taken", F.col("copies") * F.col("size"))

@@ -4,9 +4,9 @@ Documents are tokenised once; longer ones are cut into full sequences and one
 shorter first piece.  The packing then runs in bulk-synchronous steps over two
 sorted lists, pieces by length and open sequences by free room:
 
-1. every piece gets its rank among the pieces of its length.  The ranks are
-   counted in hashed buckets, so a length that a third of all pieces share
-   still spreads over the cluster;
+1. every piece gets its rank among the pieces of its length.  Ranks are counted
+   in buckets, so a length that a third of all pieces share still spreads over
+   the cluster;
 2. from the longest to the shortest length, all pieces of one length are
    matched at once to the successor gaps (the smallest free room that holds
    them).  Where several want the same gap, the lower rank wins and the others
@@ -27,10 +27,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.encoding import encoder, text_chunks
+from ledgerlens.llm.ranks import rank_within
 from ledgerlens.sources.paths import require_checkpoint_dir
 
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
@@ -125,23 +126,14 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     """
     spark = pieces.sparkSession
     require_checkpoint_dir(spark)
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     # fixed on shared storage: counts and ranks must come from the same rows, whatever executors are lost
-    fixed = pieces.withColumn("_bucket", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(buckets))).checkpoint()
-    sizes = fixed.groupBy("length", "_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    earlier = Window.partitionBy("length").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    before = sizes.select("length", "_bucket", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    fixed = pieces.checkpoint()
     counts = {r["length"]: r["n"] for r in fixed.groupBy("length").agg(F.count(F.lit(1)).alias("n")).collect()}  # <= capacity rows
     steps = spark.createDataFrame(
         best_fit_steps(counts, capacity),
         "_length bigint, _from bigint, _to bigint, _sequence bigint, _each bigint, _offset bigint",
     )
-    in_bucket = F.row_number().over(Window.partitionBy("length", "_bucket").orderBy("doc_id", "piece"))
-    ranked = (
-        fixed.withColumn("_row", in_bucket)
-        .join(before, ["length", "_bucket"])
-        .withColumn("_rank", F.col("_before") + F.col("_row") - 1)
-    )
+    ranked = rank_within(fixed, ["length"], ["doc_id", "piece"], "_rank")
     nth = F.col("_rank") - F.col("_from")
     return ranked.join(
         F.broadcast(steps), (F.col("length") == F.col("_length")) & F.col("_rank").between(F.col("_from"), F.col("_to"))
