@@ -5,10 +5,10 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import mixing, packing, secrets, simhash, token_files
+from ledgerlens.llm import mixing, nearest, packing, pseudonyms, secrets, simhash, token_files, toxicity, warc
 from ledgerlens.sources.paths import read_table, require_checkpoint_dir
 
 
@@ -48,3 +48,40 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Mix the documents' sources at weights 3, 1, 2 into one and a half times all words."""
     mixed = mixing.mix_sources(read_table(spark, folder, "documents"), weights=(3, 1, 2), share=1.5, most=2)
     return mixed.withColumn("taken", F.col("copies") * F.col("size"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 5 highest inner products of every 50th embedding with all others, exactly."""
+    return nearest.top_k(read_table(spark, folder, "embeddings"), is_query=F.col("vec_id") % 50 == 0, k=5, scale=256)
+
+
+def page_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every page to compressed web archives and describe the records read back from them."""
+    return warc.archive_round_trip(read_table(spark, folder, "pages"), new_folder(spark, "archives"))
+
+
+def pseudonym_key() -> bytes:
+    """The key that PSEUDONYM_KEY holds; without it a fixed one, which links values but doesn't protect them."""
+    return os.environ.get("PSEUDONYM_KEY", "not a secret").encode()[:64]
+
+
+def pseudonymised_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with pseudonyms in place of personal data, and the places of these."""
+    return pseudonyms.pseudonymise_documents(read_table(spark, folder, "documents"), pseudonym_key())
+
+
+def held_out() -> Column:
+    """The fifth of the documents whose labels are kept for testing, by a checksum of the id."""
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
+def toxicity_model(spark: SparkSession, folder: str) -> toxicity.ToxicityModel:
+    """A model learned from the labelled documents that aren't held out."""
+    labels = read_table(spark, folder, "labels").filter(~held_out()).select("doc_id", "toxic")
+    return toxicity.fit_toxicity(read_table(spark, folder, "documents").select("doc_id", "text").join(labels, "doc_id"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document for toxicity; predicted is 1 from a score of 0.5."""
+    scored = toxicity.score_toxicity(read_table(spark, folder, "documents"), toxicity_model(spark, folder))
+    return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
