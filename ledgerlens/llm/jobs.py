@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import mixing, nearest, packing, pseudonyms, secrets, simhash, token_files, toxicity, warc
+from ledgerlens.llm import hashing, mixing, nearest, packing, pseudonyms, secrets, simhash, token_files, toxicity, warc
 from ledgerlens.sources.paths import read_table, require_checkpoint_dir
 
 
@@ -85,3 +85,8 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Score every document for toxicity; predicted is 1 from a score of 0.5."""
     scored = toxicity.score_toxicity(read_table(spark, folder, "documents"), toxicity_model(spark, folder))
     return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Group embeddings of one label whose cosine is 0.98 or more."""
+    return hashing.near_duplicate_vectors(read_table(spark, folder, "embeddings"), threshold=0.98)
