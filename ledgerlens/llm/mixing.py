@@ -68,7 +68,7 @@ def balanced_rates(classes: DataFrame, most: int, tolerance: float = 1e-7, steps
     """
     full = F.col("target") >= F.col("source_size") * float(most) * (1 - 1e-9)
     documents = F.sum("n").over(Window.partitionBy("source_no"))
-    rows = classes.withColumn("full", full).withColumn("relative", F.col("size") * documents / F.col("source_size")).checkpoint()
+    rows = classes.withColumn("full", full).withColumn("relative", F.col("size") * documents / F.greatest(F.col("source_size"), F.lit(1))).checkpoint()
     open_rows = rows.filter("not full and size > 0")
     odds = F.col("target") / (F.col("source_size") * float(most) - F.col("target"))
     found = open_rows.groupBy("source_no").agg(F.first("target").alias("target"), F.first("source_size").alias("source_size")).select(
