@@ -196,12 +196,6 @@ SUBTAG_LABELS = MappingProxyType({
 })
 # Severity colour of each class in the detail sheet.
 SEVERITY = MappingProxyType({"matched": "green", "fee": "yellow", "review": "red", "missing": "red"})
-# Fill and font colours (hex) of each severity, for renderers of the sheets.
-SEVERITY_COLOURS = MappingProxyType({
-    "red": ("FFE0E0", "CC0000"),
-    "yellow": ("FFF9C4", "8D6E00"),
-    "green": ("E8F5E9", "2E7D32"),
-})
 
 # Output column lists of the main relations.
 LINE_COLUMNS = ("order_id", "platform", "sku", "item_total", "shipping", "tax", "total", "platform_fee",

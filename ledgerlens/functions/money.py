@@ -13,13 +13,15 @@ codegen.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from ledgerlens.config import MONEY
 
-NUMBER_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
+NUMBER_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
 
 
 def _col(c) -> Column:
@@ -37,6 +39,12 @@ def parse_money(c, dtype: DecimalType = MONEY) -> Column:
     return F.coalesce(parsed_or_null(c, dtype), F.lit(0).cast(dtype))
 
 
+def bounded(amount: Column) -> Column:
+    """A computed amount as money; one too large for it becomes the largest amount of its sign, so that one extreme cell stops no run."""
+    largest = F.lit(Decimal("99999999999999.9999"))
+    return F.greatest(F.least(amount, largest), -largest).cast(MONEY)
+
+
 def is_number(c, dtype: DecimalType = MONEY) -> Column:
     """True when the text parses to a value (and so does not count as 0 by default)."""
     return F.coalesce(parsed_or_null(c, dtype).isNotNull(), F.lit(False))

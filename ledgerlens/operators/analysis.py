@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ledgerlens.config import (
     AMOUNT_FIELDS, FEE, LEDGER, LEDGER_MONEY, MATCHED, MISSING, MONEY, PLATFORMS, RATE, REVIEW, PlatformSpec,
 )
-from ledgerlens.functions.money import is_number
+from ledgerlens.functions.money import bounded, is_number
 from ledgerlens.operators.classify import classification_at
 from ledgerlens.operators.normalize import union_all
 from ledgerlens.config import DEFAULT_RULES, Rules
@@ -83,16 +83,17 @@ def split_payments(classified: DataFrame) -> DataFrame:
     """Orders matched by two or more ledger rows, each row compared alone with the full net."""
     g = classified.where(F.col("has_settlement")).groupBy("platform", "order_id").agg(
         F.count(F.lit(1)).cast("bigint").alias("payments"),
-        F.sum("settlement_amount").cast(MONEY).alias("settled_sum"),
+        bounded(F.sum("settlement_amount")).alias("settled_sum"),
         F.min("expected_net").alias("expected_net"),
         F.count_if(F.col("classification") == REVIEW).cast("bigint").alias("review_rows"),
     )
     return g.where(F.col("payments") >= 2)
 
 
-def missing_orders(classified: DataFrame) -> DataFrame:
-    return classified.where(F.col("classification") == MISSING).select(
-        "platform", "order_id", "total", "platform_fee", "expected_net")
+def missing_orders(unpaid: DataFrame) -> DataFrame:
+    """Orders that no payment names, with the amount expected for each."""
+    net = bounded(F.col("total") - F.col("platform_fee"))
+    return unpaid.select("platform", "order_id", "total", "platform_fee", net.alias("expected_net"))
 
 
 def review_direction(classified: DataFrame) -> DataFrame:
@@ -103,7 +104,7 @@ def review_direction(classified: DataFrame) -> DataFrame:
         .where(F.col("direction").isNotNull())
         .groupBy("direction")
         .agg(F.count(F.lit(1)).cast("bigint").alias("rows"),
-             F.sum(F.abs(d)).cast(MONEY).alias("amount"),
+             bounded(F.sum(F.abs(d))).alias("amount"),
              F.max(F.abs(d)).cast(MONEY).alias("largest"))
     )
 
@@ -111,15 +112,15 @@ def review_direction(classified: DataFrame) -> DataFrame:
 def platform_class_counts(classified: DataFrame) -> DataFrame:
     return classified.groupBy("platform", "classification").agg(
         F.count(F.lit(1)).cast("bigint").alias("rows"),
-        F.sum(F.abs("difference")).cast(MONEY).alias("abs_difference"),
-        F.sum("expected_net").cast(MONEY).alias("expected_net"),
+        bounded(F.sum(F.abs("difference"))).alias("abs_difference"),
+        bounded(F.sum("expected_net")).alias("expected_net"),
     )
 
 
 def fee_breakdown(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("classification") == FEE).groupBy("subtag").agg(
         F.count(F.lit(1)).cast("bigint").alias("rows"),
-        F.sum(F.abs("difference")).cast(MONEY).alias("abs_difference"),
+        bounded(F.sum(F.abs("difference"))).alias("abs_difference"),
     )
 
 
@@ -219,9 +220,13 @@ LAG_QUANTILES = (0.5, 0.9, 0.99)
 
 
 def payment_lag(classified: DataFrame, accuracy: int = 10000) -> DataFrame:
-    """Days from order creation to each payment's trade date, per platform (approximate quantiles)."""
+    """Days from order creation to each payment's trade date, per platform (approximate quantiles).
+
+    ``payments`` counts every payment; those without a readable date have no
+    days and leave the quantiles alone.
+    """
     lag = F.datediff(F.try_to_date(F.col("trade_date"), "yyyy-MM-dd"), F.col("created_day"))
-    paid = classified.where(F.col("has_settlement")).select("platform", lag.alias("lag")).where(F.col("lag").isNotNull())
+    paid = classified.where(F.col("has_settlement")).select("platform", lag.alias("lag"))
     g = paid.groupBy("platform").agg(
         F.count(F.lit(1)).cast("bigint").alias("payments"),
         F.percentile_approx("lag", list(LAG_QUANTILES), accuracy).alias("_q"),
@@ -248,5 +253,5 @@ def missing_aging(classified: DataFrame, as_of_day: Column) -> DataFrame:
         classified.where(F.col("classification") == MISSING)
         .groupBy("platform", bucket.alias("age_bucket"))
         .agg(F.count(F.lit(1)).cast("bigint").alias("orders"),
-             F.sum("expected_net").cast(MONEY).alias("expected_net"))
+             bounded(F.sum("expected_net")).alias("expected_net"))
     )

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.config import DEFAULT_RULES, FEE, MATCHED, MISSING, MONEY, REVIEW, Rules
+from ledgerlens.functions.money import bounded
 from ledgerlens.functions.ranking import global_row_number
 
 
@@ -29,9 +30,9 @@ def with_difference(matched: DataFrame) -> DataFrame:
 
     Positive means underpaid.  Exact decimal arithmetic, no rounding.
     """
-    net = (F.col("total") - F.col("platform_fee")).cast(MONEY)
+    net = bounded(F.col("total") - F.col("platform_fee"))
     paid = F.coalesce(F.col("settlement_amount"), F.lit(0).cast(MONEY))
-    return matched.withColumns({"expected_net": net, "difference": (net - paid).cast(MONEY)})
+    return matched.withColumns({"expected_net": net, "difference": bounded(net - paid)})
 
 
 def classification_at(threshold, fee_tolerance=DEFAULT_RULES.fee_tolerance) -> Column:

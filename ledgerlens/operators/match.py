@@ -58,10 +58,6 @@ def load_settlements(raw: DataFrame, columns: Mapping[str, str] | None = None) -
     return raw.select(*cols.values(), pos.alias("ledger_pos"), loaded.alias("ledger_loaded_at"))
 
 
-def ledger_columns(ledger: DataFrame) -> DataFrame:
-    return ledger.select(*LEDGER_COLUMNS)
-
-
 def _split(df: DataFrame):
     return df.where(F.col("order_id").isNotNull()), df.where(F.col("order_id").isNull())
 

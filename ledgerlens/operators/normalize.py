@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.config import (
-    AMOUNT_FIELDS, LINE_COLUMNS, MONEY, ORDER_COLUMNS, PLATFORMS, REQUIRED_FIELDS, PlatformSpec,
+    AMOUNT_FIELDS, MONEY, PLATFORMS, REQUIRED_FIELDS, PlatformSpec,
 )
 from ledgerlens.functions.money import parse_money
 
@@ -56,7 +56,7 @@ def normalize_lines(raw: DataFrame, spec: PlatformSpec, columns: Mapping[str, st
     for field in AMOUNT_FIELDS:
         c = _source(raw, columns.get(field), field, field in REQUIRED_FIELDS, what)
         cols[field] = F.lit(None).cast(MONEY) if c is None else parse_money(c)
-    src_row = F.col("src_row").cast("bigint") if "src_row" in raw.columns else F.lit(None).cast("bigint")
+    src_row = _source(raw, "src_row", "src_row", True, what).cast("bigint")  # it says which line of an order is first
     loaded = F.col("loaded_at") if "loaded_at" in raw.columns else F.lit(None).cast("timestamp")
     return raw.select(
         cols["order_id"].alias("order_id"),
@@ -86,10 +86,6 @@ def union_all(parts: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
-def line_columns(lines: DataFrame) -> DataFrame:
-    return lines.select(*LINE_COLUMNS)
-
-
 def dedup_orders(lines: DataFrame) -> DataFrame:
     """One row per (platform, order_id): the order-level amounts of its first line.
 
@@ -99,14 +95,14 @@ def dedup_orders(lines: DataFrame) -> DataFrame:
     aggregate with a map-side partial step: repeated lines of an order
     collapse before the shuffle.
     """
-    orders = lines.groupBy("source_rank", "platform", "order_id").agg(
+    return lines.groupBy("source_rank", "platform", "order_id").agg(
         F.min_by("total", "src_row").alias("total"),
         F.min_by("platform_fee", "src_row").alias("platform_fee"),
         F.min("src_row").alias("order_pos"),
         F.count(F.lit(1)).alias("lines"),
         F.min_by(created_day(F.col("created_at")), "src_row").alias("created_day"),
+        F.min_by("currency", "src_row").alias("currency"),
     )
-    return orders.withColumn("currency", _currency_of(PLATFORMS))
 
 
 def created_day(created_at: Column) -> Column:
@@ -114,21 +110,6 @@ def created_day(created_at: Column) -> Column:
     return F.try_to_date(F.substring(created_at, 1, 10), "yyyy-MM-dd")
 
 
-def _currency_of(platforms: Mapping[str, PlatformSpec]) -> Column:
-    out = None
-    for spec in platforms.values():
-        out = (F.when if out is None else out.when)(F.col("platform") == spec.name, F.lit(spec.currency))
-    return out.otherwise(F.lit("USD"))
-
-
-def order_columns(orders: DataFrame) -> DataFrame:
-    return orders.select(*ORDER_COLUMNS)
-
-
-def null_safe_key(left: DataFrame, right: DataFrame, cols: Iterable[str]) -> Column:
-    return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in cols])
-
-
 def line_detail(lines: DataFrame, orders: DataFrame | None = None) -> DataFrame:
     """Every SKU line, with total and platform fee replaced by its order's first-line values.
 

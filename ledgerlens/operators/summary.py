@@ -151,3 +151,10 @@ def orphan_summary(orphans: DataFrame) -> DataFrame:
         F.count(F.lit(1)).cast("bigint").alias("orphan_count"),
         F.coalesce(_round2(F.sum("settlement_amount")), F.lit(0).cast(SHOWN)).alias("orphan_amount"),
     )
+
+
+def platforms_of(lines: DataFrame) -> DataFrame:
+    """The platforms with any order line, in fixed order: their number and one text.  Orders and ledger aren't joined for it."""
+    return lines.select("source_rank", "platform").distinct().agg(_ordered_platforms(F.lit(True)).alias("_platforms")).select(
+        F.size("_platforms").cast("bigint").alias("platform_count"), F.array_join("_platforms", "、").alias("platforms")
+    )

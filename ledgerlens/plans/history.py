@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.text import utc_day
 from ledgerlens.config import CLASSES, DEFAULT_RULES, FEE, MATCHED, MISSING, REVIEW, Rules
 from ledgerlens.operators.classify import classify, is_anomaly, with_difference
-from ledgerlens.operators.match import load_settlements, paired_rows
+from ledgerlens.operators.match import load_settlements, match_orders, paired_rows
 from ledgerlens.operators.normalize import normalize_by_mapping, union_all
 from ledgerlens.plans.run import Run, reconcile
 from ledgerlens.sources.tables import RawInputs, loaded_by
@@ -24,47 +24,63 @@ def as_of(inputs: RawInputs, cutoff, rules: Rules = DEFAULT_RULES) -> Run:
     return reconcile(inputs.where(loaded_by(cutoff)), rules)
 
 
-def _class_counts(classified: DataFrame, side: str) -> DataFrame:
-    g = classified.groupBy("platform", "order_id", "classification").agg(F.count(F.lit(1)).alias("n"))
-    return g.select("platform", "order_id", "classification",
-                    (F.col("n") if side == "a" else F.lit(0)).alias("n_a"),
-                    (F.col("n") if side == "b" else F.lit(0)).alias("n_b"))
+def months(inputs: RawInputs) -> list[tuple[str, str]]:
+    """The UTC months from the first load to the last: (YYYYMM, the moment the month ends)."""
+    loads = union_all([df.select(utc_day("loaded_at").alias("d")) for df in [*inputs.exports.values(), inputs.ledger]])
+    first, last = loads.agg(F.min("d"), F.max("d")).first()
+    if first is None:
+        return []
+    numbers = range(12 * first.year + first.month - 1, 12 * last.year + last.month)
+    return [(f"{n // 12}{n % 12 + 1:02d}", f"{(n + 1) // 12}-{(n + 1) % 12 + 1:02d}-01T00:00:00+00:00") for n in numbers]
 
 
-def _repeat_classes(col: str) -> Column:
-    """Sorted class list, repeats kept, rebuilt from (class, count) pairs (at most four per order)."""
-    return F.flatten(F.transform(F.col("_cls"), lambda x: F.array_repeat(x["c"], x[col].cast("int"))))
+def _orders_at(lines: DataFrame, a, b) -> DataFrame:
+    """Orders as of b, with the total and fee they had as of a (``at_a`` is null for an order not loaded by then)."""
+    amounts = F.struct("total", "platform_fee")
+    early = F.when(loaded_by(a), F.col("src_row"))
+    orders = lines.where(loaded_by(b)).groupBy("source_rank", "platform", "order_id").agg(
+        F.min_by(amounts, "src_row").alias("at_b"), F.min_by(amounts, early).alias("at_a"), F.min("src_row").alias("order_pos"))
+    return orders.select("source_rank", "platform", "order_id", "order_pos", "at_a", "at_b.total", "at_b.platform_fee")
 
 
 def class_changes(inputs: RawInputs, a, b, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Orders whose multiset of classes differs between cutoffs a and b.
+    """Orders whose multiset of classes differs between cutoffs a and b (a before b).
 
-    Both runs are reduced to counts per (order, class) and stacked; one
-    aggregate per order then compares them.  No join, and an order's
-    classes are carried as at most four (class, count) pairs, never as a
-    collected list of its rows.
+    One join serves both cutoffs: what had landed by b carries the order's
+    amounts as of a and whether the payment had landed by then.  Per order only
+    a count per class is kept; the lists are written out from these counts.
     """
-    ca = _class_counts(as_of(inputs, a, rules).classified, "a")
-    cb = _class_counts(as_of(inputs, b, rules).classified, "b")
-    per_class = ca.unionByName(cb).groupBy("platform", "order_id", "classification").agg(
-        F.sum("n_a").alias("n_a"), F.sum("n_b").alias("n_b"))
-    per_order = per_class.groupBy("platform", "order_id").agg(
-        F.max((F.col("n_a") != F.col("n_b")).cast("int")).alias("_changed"),
-        F.array_sort(F.collect_list(F.struct(F.col("classification").alias("c"), F.col("n_a").alias("a"),
-                                             F.col("n_b").alias("b")))).alias("_cls"),
-    )
-    return per_order.where(F.col("_changed") == 1).select(
-        "platform", "order_id", _repeat_classes("a").alias("classes_a"), _repeat_classes("b").alias("classes_b"))
+    ledger = load_settlements(inputs.ledger.where(loaded_by(b))).withColumn(
+        "paid_at_a", F.col("ledger_loaded_at") <= F.lit(a).cast("timestamp"))
+    rows = match_orders(_orders_at(normalize_by_mapping(inputs.exports), a, b), ledger)
+    rows = classify(with_difference(rows), rules).withColumnRenamed("classification", "class_b")
+    earlier = rows.withColumns({"total": F.col("at_a.total"), "platform_fee": F.col("at_a.platform_fee")})
+    rows = classify(with_difference(earlier), rules).withColumn(
+        "class_a", F.when(F.col("at_a").isNotNull() & F.col("paid_at_a"), F.col("classification")))
+    per_order = rows.groupBy("platform", "order_id").agg(
+        F.max(F.col("at_a").isNotNull()).alias("known"), F.count("class_a").alias("paid"),
+        *(F.count_if(F.col(f"class_{s}") == k).alias(f"{k}_{s}") for s in "ab" for k in CLASSES))
+    unpaid = F.when(F.col("known") & (F.col("paid") == 0), 1).otherwise(0)  # known by a, but nothing had come for it
+    per_order = per_order.withColumn(f"{MISSING}_a", unpaid)
+
+    def classes(side: str) -> Column:
+        return F.flatten(F.array(*(F.array_repeat(F.lit(k), F.col(f"{k}_{side}").cast("int")) for k in sorted(CLASSES))))
+
+    changed = F.lit(False)
+    for k in CLASSES:
+        changed = changed | (F.col(f"{k}_a") != F.col(f"{k}_b"))
+    return per_order.where(changed).select("platform", "order_id", classes("a").alias("classes_a"), classes("b").alias("classes_b"))
 
 
 COUNTERS = ("total", MATCHED, FEE, REVIEW, MISSING, "anomalies", "orphan_count")
 
 
 def _order_versions(lines: DataFrame) -> DataFrame:
-    """Per order, each day its first line (lowest src_row among lines loaded so far) may change.
+    """Per order, each day its first line (lowest src_row among lines loaded so far) changes.
 
     Lines are first reduced to one row per (order, load day); the running
-    minimum then runs over at most one row per day an order received lines.
+    minimum then runs over at most one row per day an order received lines,
+    and days that leave the first line as it was give no version.
     """
     day = utc_day("loaded_at")
     per_day = lines.groupBy("source_rank", "platform", "order_id", day.alias("day")).agg(
@@ -73,11 +89,11 @@ def _order_versions(lines: DataFrame) -> DataFrame:
     ).withColumn("_first", F.struct(F.col("_pos").alias("src_row"), F.col("_total").alias("total"),
                                     F.col("_fee").alias("platform_fee")))
     w = Window.partitionBy("platform", "order_id").orderBy("day")
-    versions = per_day.select(
-        "source_rank", "platform", "order_id", F.col("day").alias("v_start"),
-        F.lead("day").over(w).alias("v_end"),
-        F.min("_first").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("_run"),
-    )
+    first = F.min("_first").over(w.rowsBetween(Window.unboundedPreceding, 0))
+    running = per_day.select("source_rank", "platform", "order_id", "day", first.alias("_run"))
+    changed = running.withColumn("_last", F.lag("_run.src_row").over(w)).where("_last IS NULL OR _last <> _run.src_row")
+    versions = changed.select(
+        "source_rank", "platform", "order_id", F.col("day").alias("v_start"), F.lead("day").over(w).alias("v_end"), "_run")
     return versions.select(
         "source_rank", "platform", "order_id", "v_start", "v_end",
         F.col("_run.total").alias("total"), F.col("_run.platform_fee").alias("platform_fee"),

@@ -15,18 +15,19 @@ from pyspark.sql import functions as F
 
 from ledgerlens.config import (
     CLASSIFY_COLUMNS, DEFAULT_PLATFORMS, DEFAULT_RULES, LEDGER_COLUMNS, LINE_COLUMNS, MATCH_COLUMNS, NET_COLUMNS,
-    ORDER_COLUMNS, PLATFORMS, SUBTAG_COLUMNS, LEDGER, Rules,
+    ORDER_COLUMNS, SUBTAG_COLUMNS, Rules,
 )
 from ledgerlens.functions.text import utc_text
 from ledgerlens.operators import analysis, classify as cl, report, summary
-from ledgerlens.operators.match import load_settlements as _load_settlements
+from ledgerlens.operators.match import load_settlements as _load_settlements, orphan_settlements as _orphans, unpaid_orders
 from ledgerlens.operators.normalize import (
     dedup_orders as _dedup, line_detail as _line_detail, normalize_by_mapping as _normalize, normalize_lines,
     platform_spec,
 )
 from ledgerlens.plans import history, output
 from ledgerlens.plans.run import Run, reconcile
-from ledgerlens.sources.paths import require_checkpoint_dir
+from ledgerlens.sources import csv
+from ledgerlens.sources.paths import read_table, require_checkpoint_dir
 from ledgerlens.sources.tables import RawInputs, ingest, read_export, read_ledger, read_report_files
 
 RANK_COLUMNS = ("rank",) + CLASSIFY_COLUMNS
@@ -127,21 +128,15 @@ def inconsistent_order_totals(spark: SparkSession, folder: str) -> DataFrame:
     return analysis.inconsistent_order_totals(_lines(spark, folder))
 
 
-def _raw_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    inputs = ingest(spark, folder)
-    tables = {PLATFORMS[n].table: df for n, df in inputs.exports.items()}
-    tables[LEDGER.table] = inputs.ledger
-    return tables
-
-
-def invalid_amounts(spark: SparkSession, folder: str) -> DataFrame:
-    """Money cells that are not numbers, per table, column and source row."""
-    return analysis.invalid_amounts(_raw_tables(spark, folder))
+def invalid_amounts(spark: SparkSession, folder: str, run_id: str | None = None, output_root: str | None = None) -> DataFrame:
+    """Money cells that are not numbers, per table, column and source row, written to their own table under a run id."""
+    cells = analysis.invalid_amounts(output.raw_tables(ingest(spark, folder)))
+    return output.write_output(cells, output_root or default_output_root(spark), "quarantine", run_id or output.new_run_id())
 
 
 def repeated_source_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Source positions loaded more than once, per raw table."""
-    return analysis.repeated_source_rows(_raw_tables(spark, folder))
+    return analysis.repeated_source_rows(output.raw_tables(ingest(spark, folder)))
 
 
 def approx_distinct_orders(spark: SparkSession, folder: str) -> DataFrame:
@@ -164,7 +159,8 @@ def net_difference(spark: SparkSession, folder: str) -> DataFrame:
 
 def orphan_settlements(spark: SparkSession, folder: str) -> DataFrame:
     """Payments whose order id belongs to no order on any platform."""
-    return run_of(spark, folder).orphans.select(*LEDGER_COLUMNS)
+    run = run_of(spark, folder)
+    return _orphans(run.lines, run.ledger).select(*LEDGER_COLUMNS)
 
 
 def classify(spark: SparkSession, folder: str, threshold=None) -> DataFrame:
@@ -219,7 +215,8 @@ def cross_platform_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 def missing_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Orders nobody has paid, with the amount expected."""
-    return analysis.missing_orders(run_of(spark, folder).classified)
+    run = run_of(spark, folder)
+    return analysis.missing_orders(unpaid_orders(run.orders, run.ledger))
 
 
 def review_direction(spark: SparkSession, folder: str) -> DataFrame:
@@ -307,12 +304,13 @@ def most_urgent_order(spark: SparkSession, folder: str) -> DataFrame:
 
 def orphan_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Count and signed total of orphan payments."""
-    return summary.orphan_summary(run_of(spark, folder).orphans)
+    run = run_of(spark, folder)
+    return summary.orphan_summary(_orphans(run.lines, run.ledger))
 
 
 def platform_list(spark: SparkSession, folder: str) -> DataFrame:
     """The run's platforms in fixed order, as one text."""
-    return _figures(spark, folder).select("platform_count", "platforms")
+    return summary.platforms_of(_lines(spark, folder))
 
 
 def data_stamp(spark: SparkSession, folder: str) -> str:
@@ -351,7 +349,7 @@ def report_anomalies(spark: SparkSession, folder: str) -> DataFrame:
 def report_orphans(spark: SparkSession, folder: str) -> DataFrame:
     """The orphan sheet with a suggested action."""
     run = run_of(spark, folder)
-    return report.report_orphans(run.orphans, summary.figures_of_stack(summary.stacked_rows(run.stacked), run.rules))
+    return report.report_orphans(_orphans(run.lines, run.ledger), summary.platforms_of(run.lines))
 
 
 # -- history ----------------------------------------------------------------
@@ -390,15 +388,62 @@ def default_output_root(spark: SparkSession) -> str:
 def write_run(spark: SparkSession, folder: str, run_id: str | None = None, output_root: str | None = None) -> DataFrame:
     """Write one run's outputs under its run id and return its manifest."""
     run = run_of(spark, folder)
-    return output.write_run(run, output_root or default_output_root(spark), run_id or data_stamp(spark, folder))
+    return output.write_run(run, output_root or default_output_root(spark), run_id)
 
 
 def reconcile_run(spark: SparkSession, folder: str, run_id: str | None = None, output_root: str | None = None,
                   threshold=None, channel: str = "feishu", webhook_url: str | None = None) -> DataFrame:
     """The whole run: write every output, then return its classified rows."""
     run = run_of(spark, folder, _rules(threshold))
-    return output.reconcile_run(run, output_root or default_output_root(spark), run_id or data_stamp(spark, folder),
-                                channel, webhook_url)
+    return output.reconcile_run(run, output_root or default_output_root(spark), run_id, channel, webhook_url)
+
+
+def monthly_close(spark: SparkSession, folder: str, output_root: str | None = None) -> DataFrame:
+    """Write one run per month as the data stood at its end, then list the written runs with their narratives."""
+    root = output_root or f"{_state_root(spark, 'monthly_close', folder)}"
+    inputs = ingest(spark, folder)
+    for month, end in history.months(inputs):
+        output.write_run(reconcile(inputs.where(F.col("loaded_at") < F.lit(end).cast("timestamp"))), root, month)
+    return output.written_runs(spark, root)
+
+
+# -- CSV downloads ------------------------------------------------------------------
+
+def _downloads(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "export_files").select("file_id", "file_name", "content")
+
+
+def load_csv_orders(spark: SparkSession, folder: str, platform: str = "shopify") -> tuple[DataFrame, DataFrame]:
+    """One platform's CSV downloads in one load: its lines with their orders' amounts, and its orders."""
+    spec = platform_spec(platform)
+    lines = normalize_lines(csv.read_export_csv(_downloads(spark, folder), spec.name), spec)
+    orders = _dedup(lines)
+    detail = _line_detail(lines, orders).select(*csv.file_and_record(F.col("src_row")), *LINE_COLUMNS[:-1])
+    return detail, orders.select(*ORDER_COLUMNS)
+
+
+def load_csv_export(spark: SparkSession, folder: str, platform: str = "shopify") -> DataFrame:
+    """Every SKU line of one platform's CSV downloads, with its order's amounts."""
+    return load_csv_orders(spark, folder, platform)[0]
+
+
+def rejected_csv_records(spark: SparkSession, folder: str) -> DataFrame:
+    """CSV downloads and records that can't be read."""
+    return csv.rejected_records(csv.csv_records(_downloads(spark, folder)))
+
+
+def reconcile_csv(spark: SparkSession, files: DataFrame, run_id: str | None = None, output_root: str | None = None,
+                  threshold=None, channel: str = "feishu", webhook_url: str | None = None) -> DataFrame:
+    """The whole run over CSV downloads given as rows (file_id, file_name, content); unreadable parts are written beside it."""
+    run = reconcile(csv.ingest_csv(files), _rules(threshold))
+    rejected = csv.rejected_records(csv.csv_records(files))
+    return output.reconcile_run(run, output_root or default_output_root(spark), run_id, channel, webhook_url, {"rejected": rejected})
+
+
+def reconcile_csv_files(spark: SparkSession, folder: str, run_id: str | None = None, output_root: str | None = None,
+                        threshold=None) -> DataFrame:
+    """The whole run from the folder's table of CSV downloads."""
+    return reconcile_csv(spark, _downloads(spark, folder), run_id, output_root, threshold)
 
 
 def _state_root(spark: SparkSession, kind: str, folder: str) -> str:

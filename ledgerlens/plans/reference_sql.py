@@ -12,7 +12,7 @@ from __future__ import annotations
 from ledgerlens.config import DEFAULT_PLATFORMS, LEDGER, LEDGER_MONEY, PLATFORMS
 from ledgerlens.functions.money import NUMBER_PATTERN
 
-_PATTERN = NUMBER_PATTERN.lstrip("^").rstrip("$")
+_PATTERN = NUMBER_PATTERN.removeprefix("^").removesuffix(r"\z")
 
 
 def _parsed(col: str, scale: int = 4) -> str:
@@ -422,7 +422,6 @@ REFERENCE_SQL: dict[str, str] = {
     "class_changes": _class_changes(),
     "backfill_daily_runs": _backfill(),
     "run_history": RUN_HISTORY_SQL,
-    "reconcile_run": _with(f"SELECT {_stamp_sql()} AS run_id, {SUBTAG_COLS} FROM recon"),
     "reconcile_incremental": _with(f"SELECT {SUBTAG_COLS} FROM recon"),
     "missing_aging": _with(
         f", latest_day AS (SELECT max(d) AS d FROM (SELECT max(day) AS d FROM lines UNION ALL SELECT max(day) FROM ledger)) "

@@ -1,7 +1,8 @@
 """Keep the reconciliation current as export and ledger rows land, resumable at any point.
 
-Rows arrive in batches by load day (UTC day of ``loaded_at``).  One call of
-``run`` takes every landed day not yet committed as one increment ``n`` and:
+Rows arrive in batches; the rows of one table that share a ``loaded_at`` are a
+batch.  One call of ``run`` takes every batch not yet committed as one
+increment ``n`` and:
 
 1. writes the increment's order aggregates (first line per order among its
    lines) to ``parts/inc=n`` and its ledger rows to ``ledger/inc=n``;
@@ -9,16 +10,18 @@ Rows arrive in batches by load day (UTC day of ``loaded_at``).  One call of
 3. recomputes, for the touched ids only, the orders (combining every
    increment's aggregates - "first line" is associative) and their ledger
    rows, classifies them and writes ``result/inc=n`` and ``orphans/inc=n``;
-4. writes ``commits/inc=n`` listing the days it covered - last.
+4. writes ``commits/inc=n`` listing the batches it covered - last.
 
 Every step overwrites its own ``inc=n`` partitions and ``n`` is one more
 than the last committed increment, so a run stopped anywhere - also in the
 middle of an increment - is simply repeated by the next call, and replaying
-committed data changes nothing.  Readers see only committed increments and,
-per order id, the rows of the latest increment that touched it
-(merge-on-read).  A late payment therefore settles a missing order, a late
-line changes an order only if it is the order's first line by ``src_row``,
-and a payment whose order lands later stops being an orphan.
+committed data changes nothing.  Batches are told apart by their exact load
+time, so rows that land later on a day already processed are taken too.
+
+Readers see only committed increments and, per order id, the rows since the
+increment that last recomputed it (merge-on-read).  Blank ids are the one key
+whose rows pile up for ever: once their orders are settled, new blank payments
+are only appended.
 """
 
 from __future__ import annotations
@@ -28,7 +31,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.config import DEFAULT_RULES, LEDGER_COLUMNS, SUBTAG_COLUMNS, Rules
+from ledgerlens.config import DEFAULT_RULES, LEDGER, LEDGER_COLUMNS, SUBTAG_COLUMNS, Rules
 from ledgerlens.functions.text import utc_day
 from ledgerlens.operators.classify import classify, with_difference, with_subtag
 from ledgerlens.operators.match import load_settlements, match_orders, orphan_settlements
@@ -64,54 +67,67 @@ class IncrementalReconciler:
             return None
         return df.join(F.broadcast(commits.select("inc").distinct()), "inc", "left_semi")
 
+    def _pending(self, df: DataFrame, source: str, until) -> DataFrame:
+        """The rows of batches not yet committed; the scan starts at the earliest of them."""
+        times = df.select("loaded_at").distinct()
+        if until is not None:
+            times = times.where(utc_day("loaded_at") < F.lit(until).cast("date"))
+        commits = self.commits()
+        if commits is not None:
+            times = times.join(commits.where(F.col("source") == source).select("loaded_at"), "loaded_at", "left_anti")
+        earliest = times.agg(F.unix_micros(F.min("loaded_at"))).first()[0]
+        if earliest is None:
+            return df.limit(0)
+        return df.where(F.col("loaded_at") >= F.timestamp_micros(F.lit(earliest))).join(times, "loaded_at", "left_semi")
+
     def run(self, inputs: RawInputs, until=None, stop_after_step: int | None = None) -> bool:
-        """Process every landed, uncommitted day (days before ``until``, a date, if given); False when nothing was pending.
+        """Process every landed, uncommitted batch (of days before ``until``, a date, if given); False when nothing was pending.
 
         ``stop_after_step`` (1-3) ends the call early without committing, as a crash would.
         """
         commits = self.commits()
-        if commits is not None:
-            done_days = F.broadcast(commits.select("day").distinct())
-            inc = commits.agg(F.max("inc")).first()[0] + 1
-        else:
-            done_days, inc = None, 1
-
-        def pending(df: DataFrame) -> DataFrame:
-            df = df.withColumn("day", utc_day("loaded_at"))
-            if until is not None:
-                df = df.where(F.col("day") < F.lit(until).cast("date"))
-            return df if done_days is None else df.join(done_days, "day", "left_anti")
-
-        exports = {k: pending(v) for k, v in inputs.exports.items()}
-        ledger_raw = pending(inputs.ledger)
-        days = union_all([d.select("day") for d in [*exports.values(), ledger_raw]]).distinct()
-        if days.isEmpty():
+        inc = 1 if commits is None else commits.agg(F.max("inc")).first()[0] + 1
+        exports = {k: self._pending(v, k, until) for k, v in inputs.exports.items()}
+        ledger_raw = self._pending(inputs.ledger, LEDGER.table, until)
+        batches = union_all([df.select(F.lit(name).alias("source"), "loaded_at").distinct()
+                             for name, df in [*exports.items(), (LEDGER.table, ledger_raw)]])
+        # fixed now: what is committed at the end is what was read here, whatever lands meanwhile
+        batches.write.mode("overwrite").parquet(self._path("reading", inc))
+        batches = self.spark.read.parquet(self._path("reading", inc))
+        if batches.isEmpty():
             return False
 
-        lines = normalize_by_mapping(exports)
+        def of_batches(name: str, df: DataFrame) -> DataFrame:
+            return df.join(batches.where(F.col("source") == name).select("loaded_at"), "loaded_at", "left_semi")
+
+        lines = normalize_by_mapping({k: of_batches(k, v) for k, v in exports.items()})
         parts = lines.groupBy("source_rank", "platform", "order_id").agg(
             F.min("src_row").alias("order_pos"), F.min_by("total", "src_row").alias("total"),
             F.min_by("platform_fee", "src_row").alias("platform_fee"), F.count(F.lit(1)).alias("lines"),
-            F.first("currency").alias("currency"))
+            F.min_by("currency", "src_row").alias("currency"))
         parts.write.mode("overwrite").parquet(self._path("parts", inc))
-        load_settlements(ledger_raw).write.mode("overwrite").parquet(self._path("ledger", inc))
+        load_settlements(of_batches(LEDGER.table, ledger_raw)).write.mode("overwrite").parquet(self._path("ledger", inc))
         if stop_after_step == 1:
             return True
 
         new_parts = self.spark.read.parquet(self._path("parts", inc))
         new_ledger = self.spark.read.parquet(self._path("ledger", inc))
-        union_all([new_parts.select("order_id"), new_ledger.select("order_id")]).distinct() \
-            .write.mode("overwrite").parquet(self._path("touched", inc))
+        blank = F.col("order_id").isNull()
+        earlier = self._committed("ledger")
+        append_blank = (new_parts.where(blank).isEmpty() and earlier is not None and not earlier.where(blank).isEmpty())
+        ids = union_all([new_parts.select("order_id"), new_ledger.select("order_id")]).distinct()
+        ids.withColumn("recomputed", ~blank | F.lit(not append_blank)).write.mode("overwrite").parquet(self._path("touched", inc))
         if stop_after_step == 2:
             return True
 
         touched = self.spark.read.parquet(self._path("touched", inc))
-        visible = lambda name: self._visible(name, inc)
-        all_parts, all_ledger = visible("parts"), visible("ledger")
+        all_parts, all_ledger = self._visible("parts", inc), self._visible("ledger", inc)
         aff_parts = all_parts.join(touched, _same_id(all_parts, touched), "left_semi")
         orders = aff_parts.groupBy("source_rank", "platform", "order_id").agg(
             F.min_by("total", "order_pos").alias("total"), F.min_by("platform_fee", "order_pos").alias("platform_fee"),
-            F.min("order_pos").alias("order_pos"), F.first("currency").alias("currency"))
+            F.min("order_pos").alias("order_pos"), F.min_by("currency", "order_pos").alias("currency"))
+        if append_blank:
+            all_ledger = all_ledger.where(~blank | (F.col("inc") == inc))
         ledger = all_ledger.join(touched, _same_id(all_ledger, touched), "left_semi")
         rows = with_subtag(classify(with_difference(match_orders(orders, ledger)), self.rules), self.rules)
         rows.select(*SUBTAG_COLUMNS, "source_rank", "order_pos", "ledger_pos").write.mode("overwrite").parquet(
@@ -121,7 +137,7 @@ class IncrementalReconciler:
         if stop_after_step == 3:
             return True
 
-        days.withColumn("committed_at", F.current_timestamp()).write.mode("overwrite").parquet(self._path("commits", inc))
+        batches.withColumn("committed_at", F.current_timestamp()).write.mode("overwrite").parquet(self._path("commits", inc))
         return True
 
     def _visible(self, name: str, inc: int) -> DataFrame:
@@ -138,8 +154,8 @@ class IncrementalReconciler:
         df, touched = self._committed(name), self._committed("touched")
         if df is None or touched is None:
             return None
-        latest = touched.groupBy("order_id").agg(F.max("inc").alias("inc"))
-        return df.join(latest, _same_id(df, latest) & (df["inc"] == latest["inc"]), "left_semi").select(*columns)
+        latest = touched.where("recomputed").groupBy("order_id").agg(F.max("inc").alias("since"))
+        return df.join(latest, _same_id(df, latest) & (df["inc"] >= latest["since"]), "left_semi").select(*columns)
 
     def classified(self) -> DataFrame:
         df = self._latest("result", SUBTAG_COLUMNS)

@@ -1,4 +1,4 @@
-"""Small hand-made inputs in the warehouse table layout (all values made up for the tests)."""
+"""Small inputs in the warehouse table layout, invented for the tests."""
 
 from __future__ import annotations
 
@@ -19,20 +19,20 @@ LEDGER = ("transaction_id string, related_order_id string, trade_date string, in
 
 
 def shop(order, total, fee, src_row, sku="SKU-1", loaded=None):
-    return (order, "2026-07-15 14:23:00", sku, "1.00", "0.00", "0.00", total, "paid", "PingPong", fee, "PO-1",
+    return (order, "2026-02-03 08:15:00", sku, "1.00", "0.00", "0.00", total, "paid", "PingPong", fee, "PO-1",
             src_row, loaded)
 
 
 def amz(order, total, fee, src_row, loaded=None):
-    return (order, "2026-07-16T09:10:00Z", "SKU-1", "1.00", "0.00", "0.00", total, fee, "6.50", "SET-1", src_row, loaded)
+    return (order, "2026-02-06T07:00:00Z", "SKU-1", "1.00", "0.00", "0.00", total, fee, "2.00", "S-5", src_row, loaded)
 
 
 def ttk(order, total, fee, src_row, loaded=None):
-    return (order, "2026-07-17 20:15:00", "SKU-1", "1.00", "0.00", "0.00", total, fee, "Completed", src_row, loaded)
+    return (order, "2026-02-07 21:10:00", "SKU-1", "1.00", "0.00", "0.00", total, fee, "Delivered", src_row, loaded)
 
 
 def pay(txn, order, amount, fee, src_row, loaded=None):
-    return (txn, order, "2026-07-16", amount, "0.00", fee, "1.000000", amount, "USD", src_row, loaded)
+    return (txn, order, "2026-02-10", amount, "0.00", fee, "1.000000", amount, "USD", src_row, loaded)
 
 
 def inputs(spark, shopify=None, amazon=None, tiktok=None, ledger=()):
@@ -44,16 +44,19 @@ def inputs(spark, shopify=None, amazon=None, tiktok=None, ledger=()):
 
 
 def golden(spark):
-    """A small sample run: seven orders on three platforms and five payments, as warehouse tables."""
+    """A small sample run as warehouse tables: six orders on three platforms and seven payments.
+
+    One gap is the channel's fee, one order is paid short, one is paid in two
+    parts, one is unpaid, and one payment belongs to no order.
+    """
     return inputs(
         spark,
-        shopify=[shop("#1001-SHOP", "102.00", "2.50", 0, "SHOE-BLK-42"), shop("#1001-SHOP", "102.00", "2.50", 1, "SOCK"),
-                 shop("#1002-SHOP", "54.00", "1.35", 2), shop("#1003-SHOP", "130.80", "3.27", 3)],
-        amazon=[amz("AMZ-9987-USA", "96.12", "14.40", 0), amz("AMZ-9988-USA", "48.60", "7.29", 1)],
-        tiktok=[ttk("TTK_2026_5512", "99.49", "3.00", 0), ttk("TTK_2026_5513", "130.80", "3.60", 1)],
-        ledger=[pay("PP-2026-001-ABC", "#1001-SHOP", "101.50", "0.50", 0),
-                pay("PP-2026-002-DEF", "#1002-SHOP", "53.70", "0.30", 1),
-                pay("PP-2026-003-GHI", "AMZ-9987-USA", "95.62", "0.50", 2),
-                pay("PP-2026-004-JKL", "TTK_2026_5512", "98.99", "0.50", 3),
-                pay("PP-2026-005-MNO", "ORPHAN-ORDER", "74.60", "0.40", 4)],
+        shopify=[shop("#7001", "240.00", "6.00", 0, "LAMP"), shop("#7001", "240.00", "6.00", 1, "BULB-E27"),
+                 shop("#7002", "80.00", "2.00", 2), shop("#7003", "35.00", "1.00", 3)],
+        amazon=[amz("305-4410027-8800431", "150.00", "22.50", 0), amz("305-4410027-8800577", "64.20", "9.63", 1)],
+        tiktok=[ttk("580000000000000017", "45.00", "2.25", 0)],
+        ledger=[pay("T-01", "#7001", "233.40", "0.60", 0), pay("T-02", "#7002", "70.50", "0.50", 1),
+                pay("T-03", "#7003", "34.00", "0.00", 2), pay("T-04", "305-4410027-8800431", "100.00", "0.00", 3),
+                pay("T-05", "305-4410027-8800431", "27.50", "0.00", 4), pay("T-06", "580000000000000017", "44.00", "0.00", 5),
+                pay("T-07", "#9998", "18.25", "0.00", 6)],
     )

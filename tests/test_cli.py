@@ -2,10 +2,19 @@
 
 from ledgerlens.__main__ import main
 
+from tests.test_golden import _write_csvs
+
 
 def test_cli_writes_a_run(spark, small, scratch, capsys):
     main(["--folder", small, "--output", f"{scratch}/out", "--run-id", "20260701_020000"])
     lines = [l.split("\t") for l in capsys.readouterr().out.strip().splitlines()]
     outputs = {name: int(rows) for _, name, rows in lines}
-    assert set(outputs) == {"alerts", "anomalies", "classified", "narrative", "orphans", "summary"}
+    assert set(outputs) == {"alerts", "anomalies", "classified", "invalid_amounts", "narrative", "orphans", "summary"}
     assert outputs["narrative"] == 1 and outputs["summary"] == 1 and outputs["classified"] > 0
+
+
+def test_cli_runs_from_csv_downloads(spark, scratch, capsys):
+    _write_csvs(scratch)
+    main(["--csv-folder", scratch, "--output", f"{scratch}/out", "--run-id", "0701"])
+    outputs = {name: int(rows) for _, name, rows in (l.split("\t") for l in capsys.readouterr().out.strip().splitlines())}
+    assert (outputs["classified"], outputs["rejected"], outputs["orphans"]) == (7, 2, 1)

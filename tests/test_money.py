@@ -3,6 +3,10 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerlens.config import PLATFORMS
+from ledgerlens.operators.normalize import normalize_lines
+from ledgerlens.plans.run import reconcile
+from tests.builders import inputs, pay, shop
 from ledgerlens.functions.money import is_number, parse_money
 from ledgerlens.functions.text import chinese_count, money_text
 
@@ -37,3 +41,21 @@ def test_money_text(spark, value, text):
 def test_chinese_count(spark):
     df = spark.range(5).select(chinese_count(F.col("id")).alias("k"))
     assert [r.k for r in df.collect()] == ["零", "一", "两", "三", "4"]
+
+
+def test_a_line_break_is_no_part_of_a_number(spark):
+    df = spark.createDataFrame([("12.5\n",), ("12.5\t",), (" 12.5 ",)], "t string")
+    assert [str(r.v) for r in df.select(parse_money("t").alias("v")).collect()] == ["0.0000", "0.0000", "12.5000"]
+
+
+def test_an_extreme_amount_stops_no_run(spark):
+    run = reconcile(inputs(spark, shopify=[shop("#1", "99999999999999", "0", 0), shop("#2", "5.00", "0", 1)],
+                           ledger=[pay("P1", "#1", "-5", "0", 0), pay("P2", "#2", "5.00", "0", 1)]))
+    rows = {r.order_id: (r.classification, str(r.difference)) for r in run.classified.collect()}
+    assert rows == {"#1": ("review", "99999999999999.9999"), "#2": ("matched", "0.0000")}
+
+
+def test_an_export_without_positions_is_an_error(spark):
+    export = inputs(spark, shopify=[shop("#1", "1.00", "0", 0)]).exports["shopify"].drop("src_row")
+    with pytest.raises(ValueError, match="src_row"):
+        normalize_lines(export, PLATFORMS["shopify"])

@@ -5,7 +5,7 @@ import os
 import pytest
 
 from ledgerlens.plans import jobs
-from ledgerlens.plans.compare import differences
+from tests.compare import differences
 from ledgerlens.plans.reference_sql import REFERENCE_SQL
 
 TABLES = ["shopify_export", "amazon_export", "tiktok_export", "settlement_ledger", "report_files"]
