@@ -22,7 +22,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -32,6 +32,12 @@ from ledgerlens.operators.match import load_settlements, orphan_settlements, pai
 from ledgerlens.operators.summary import class_counts
 
 ORDER_STATE_COLUMNS = ("order_id", "platform", "source_rank", "total", "platform_fee", "currency", "order_pos")
+#: Folders the order state is dealt into by order id; a micro-batch reads only those its payments name.
+BUCKETS = 256
+
+
+def _bucket() -> Column:
+    return F.pmod(F.xxhash64("order_id"), F.lit(BUCKETS)).cast("int")
 
 
 @dataclass
@@ -45,14 +51,16 @@ class LedgerStreamReconciler:
 
     def set_orders(self, orders: DataFrame) -> None:
         """Write the static orders (one row per platform and order id) the stream is matched against."""
-        orders.select(*ORDER_STATE_COLUMNS).write.mode("overwrite").parquet(self._path("orders"))
+        dealt = orders.select(*ORDER_STATE_COLUMNS, _bucket().alias("bucket")).repartition("bucket")
+        dealt.write.mode("overwrite").partitionBy("bucket").parquet(self._path("orders"))
 
     def orders(self) -> DataFrame:
         return self.spark.read.parquet(self._path("orders"))
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
-        orders = self.orders()
         ledger = load_settlements(batch)
+        named = [r["bucket"] for r in ledger.select(_bucket().alias("bucket")).distinct().collect()]  # BUCKETS at most
+        orders = self.orders().where(F.col("bucket").isin(named)).drop("bucket")
         settled = paired_rows(orders, ledger).withColumn("has_settlement", F.lit(True))
         settled = with_subtag(classify(with_difference(settled), self.rules), self.rules)
         settled.select(*SUBTAG_COLUMNS, "source_rank", "order_pos", "ledger_pos").write.mode("overwrite").parquet(
@@ -86,7 +94,7 @@ class LedgerStreamReconciler:
     def classified(self) -> DataFrame:
         """Current rows: every settled pair so far, plus each order nobody has paid yet (missing)."""
         settled = self.settled().select(*SUBTAG_COLUMNS, "source_rank", "order_pos", "ledger_pos")
-        missing = unpaid_orders(self.orders(), settled.select("order_id")).withColumn("has_settlement", F.lit(False))
+        missing = unpaid_orders(self.orders().drop("bucket"), settled.select("order_id")).withColumn("has_settlement", F.lit(False))
         missing = missing.withColumn("settlement_amount", F.lit(None).cast("decimal(18,4)")).withColumn(
             "channel_fee", F.lit(None).cast("decimal(18,4)"))
         missing = with_subtag(classify(with_difference(missing), self.rules), self.rules)
