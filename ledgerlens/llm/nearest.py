@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.llm.ranks import hashed_sample
 from ledgerlens.sources.paths import require_checkpoint_dir
 
 INDEXED = "id bigint, vector array<bigint>, is_query boolean, pivot int, distance double, norm double"
@@ -37,7 +38,7 @@ def quantised(vectors: DataFrame, is_query: Column, scale: int, id_column: str,
 
 def choose_pivots(rows: DataFrame, pivots: int, sample: int) -> np.ndarray:
     """Vectors far from each other, chosen among the ``sample`` rows with the smallest hashes of their ids."""
-    found = rows.select("vector", F.xxhash64("id").alias("h")).orderBy("h").limit(sample).collect()
+    found = hashed_sample(rows.select("id", "vector"), "id", sample).collect()
     points = np.array([r["vector"] for r in found], float).reshape(len(found), len(found[0]["vector"]) if found else 0)
     chosen, nearest = [], np.full(len(points), np.inf)
     while len(chosen) < min(pivots, len(points)):

@@ -1,4 +1,4 @@
-"""Row numbers within groups of any size, without gathering a group in one task."""
+"""Row numbers within groups of any size, and samples of a fixed size, without gathering more than that in one place."""
 
 from __future__ import annotations
 
@@ -6,6 +6,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def hashed_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
+    """The ``size`` rows with the smallest hashes of their key, or all rows if there are fewer.
+
+    Rows are first cut to the share of the hash range that holds about half as
+    many again.  Tasks therefore send on that many rows in all, not ``size`` each.
+    """
+    hashed = rows.withColumn("_hash", F.shiftrightunsigned(F.xxhash64(key), 1))
+    share = (1.5 * size + 100) / max(rows.count(), 1)
+    if share < 1:
+        hashed = hashed.filter(F.col("_hash") < int(share * 2**63))
+    return hashed.orderBy("_hash").limit(size).drop("_hash")
+
+
 def rank_within(rows: DataFrame, keys: list[str], order: list[str], name: str) -> DataFrame:
     """Number the rows of each group from 0, in an order drawn from the hash of ``order``.
 

@@ -25,6 +25,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.llm.ranks import hashed_sample
+
 #: Letters that look like Latin ones (Cyrillic, then Greek), in the order of the letters they stand for.
 _LOOKALIKES = str.maketrans("авсԁеһіјкморԛѕтхуᴢ" + "αβεικνορτυχ", "abcdehijkmopqstxyz" + "abeiknoptux")
 #: Signs that are not seen and only split words.
@@ -173,7 +175,7 @@ def fit_toxicity(
         F.col(id_column).cast("bigint").alias("doc_id"), F.col(text_column).cast("string").alias("text"),
         F.col(label_column).cast("int").alias("toxic"),
     )
-    chosen = rows.select("doc_id", F.xxhash64("doc_id").alias("_hash")).orderBy("_hash").limit(max_documents).select("doc_id").distinct()
+    chosen = hashed_sample(rows.select("doc_id"), "doc_id", max_documents).distinct()
     sample = rows.join(F.broadcast(chosen), "doc_id", "left_semi").checkpoint()  # at most max_documents rows
     keys = 6
 

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.llm.ranks import hashed_sample
 from ledgerlens.sources.paths import require_checkpoint_dir
 
 SKIPPABLE = range(0x184D2A50, 0x184D2A60)
@@ -59,7 +60,7 @@ def train_dictionary(pages: DataFrame, samples: int = 400, size: int = 65_536) -
     """
     import zstandard
 
-    chosen = pages.select(F.xxhash64("page_id").alias("h"), F.substring("html", 1, 16_000).alias("html")).orderBy("h").limit(samples)
+    chosen = hashed_sample(pages.select("page_id", F.substring("html", 1, 16_000).alias("html")), "page_id", samples)
     texts = [r["html"].encode() for r in chosen.collect() if r["html"]]
     try:
         return zstandard.train_dictionary(min(size, sum(map(len, texts)) // 8), texts).as_bytes()
