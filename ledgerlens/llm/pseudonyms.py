@@ -143,23 +143,76 @@ def _date(found: str, key: bytes) -> str | None:
     return sign.join((year, month, day) if len(a) == 4 else (month, day, year) if sign == "/" else (day, month, year))
 
 
-#: Kinds of numbers in the order in which they are tried at a place.
-_KINDS: dict[str, tuple[str, Callable[[str, bytes], str | None]]] = {
-    "date": (r"\d{4}-\d\d-\d\d|\d\d[./]\d\d[./]\d{4}", _date),
-    "address": (r"\d{1,3}(?:\.\d{1,3}){3}", _address),
-    "social": (r"\d{3}-\d\d-\d{4}", _social),
-    "card": (r"\d(?:[ -]?\d){12,18}", _card),
-    "phone": (r"\+\d[\d ().-]{6,18}\d|\(\d{3}\) ?\d{3}-\d{4}|\d{3}[-.]\d{3}[-.]\d{4}", _phone),
-    "iban": (r"[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?", _iban),
+_KINDS: dict[str, Callable[[str, bytes], str | None]] = {
+    "date": _date, "address": _address, "social": _social, "card": _card, "phone": _phone, "iban": _iban,
 }
-_NUMBERS = re.compile(
-    r"(?<![\w.+-])(?:" + "|".join(f"(?P<{kind}>(?:{pattern})(?![\\w]|[.-]\\d))" for kind, (pattern, _) in _KINDS.items()) + ")", re.ASCII
+
+
+def _numbers(before: str, after: str, **kinds: str) -> re.Pattern[str]:
+    """Finds numbers of some kinds between what may stand before and after them."""
+    return re.compile(f"{before}(?:{'|'.join(f'(?P<{kind}>{pattern})' for kind, pattern in kinds.items())}){after}", re.ASCII)
+
+
+#: Searches in their order, and whether a number may be a part of what is found.  Numbers with check digits come first, so
+#: that no neighbour takes a part of them.  Cards in unusual groups count only as a whole: in a list of numbers, many
+#: parts would pass the check by chance.  So would lists of years, which is why a year begins no card with neighbours.
+_SEARCHES = (
+    (_numbers(
+        r"(?:(?<![\w.+-])|(?<=\d-))", r"(?!\w|\.\d)",
+        card=r"(?!0|(?:1[89]|20)\d\d[ -])(?:\d{4}(?:[ -]?\d{4}){2}[ -]?(?:\d{4}(?:[ -]?\d{1,3})?|\d{1,3})"
+        r"|\d{4}[ -]\d{6}[ -]\d{4,5}|\d{4}[ -]\d{5}[ -]\d{6}|\d{6}[ -]\d{7,13})",
+        iban=r"[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?",
+    ), True),
+    (_numbers(
+        r"(?<![\w.+-])", r"(?!\w|[.-]\d)",
+        date=r"\d{4}-\d\d-\d\d|\d\d[./]\d\d[./]\d{4}",
+        address=r"\d{1,3}(?:\.\d{1,3}){3}",
+        social=r"\d{3}-\d\d-\d{4}",
+        phone=r"\+\d[\d ().-]{6,18}\d|\(\d{3}\) ?\d{3}-\d{4}|\d{3}[-.]\d{3}[-.]\d{4}",
+    ), True),
+    (_numbers(r"(?<![\w.+-])", r"(?!\w|[.-]\d)", card=r"\d(?:[ -]?\d){12,18}"), False),
 )
 _EMAIL = re.compile(r"(?<![\w.+-])[\w.+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _DIGIT = re.compile("[0-9]")
+_GROUP_END = re.compile(r"(?<=\w)(?=[ -])")
 KINDS = ("email", *_KINDS)
 
 
+def _beginnings(found: re.Match[str]) -> Iterator[re.Match[str]]:
+    """What was found, then its beginnings that end with a group of characters and are numbers too, the longest first."""
+    yield found
+    for end in reversed([m.start() for m in _GROUP_END.finditer(found.string, *found.span())]):
+        if shorter := found.re.fullmatch(found.string, found.start(), end):
+            yield shorter
+
+
+def _fill(text: str, places: list[tuple[int, int, str]]) -> str:
+    """The text with other characters at some places, given in their order."""
+    out, at = [], 0
+    for start, end, new in places:
+        out += text[at:start], new
+        at = end
+    return "".join([*out, text[at:]])
+
+
+def _replace_numbers(text: str, key: bytes) -> tuple[str, list[tuple[str, int, int]]]:
+    found: list[tuple[int, int, str, str]] = []
+    rest = text
+    for numbers, in_parts in _SEARCHES:
+        at, new_places = 0, []
+        while m := numbers.search(rest, at):
+            at = m.start() + 1 if in_parts else m.end()
+            for part in _beginnings(m) if in_parts else (m,):
+                if (new := _KINDS[part.lastgroup](part[0], key)) is not None:
+                    new_places.append((*part.span(), new, part.lastgroup))
+                    at = part.end()
+                    break
+        rest = _fill(rest, [(a, b, "\0" * (b - a)) for a, b, _, _ in new_places])  # later searches pass over them
+        found += new_places
+    found.sort()
+    return _fill(text, [(a, b, new) for a, b, new, _ in found]), [(kind, a, b) for a, b, _, kind in found]
+
+
 def pseudonymise(text: str | None, key: bytes) -> tuple[str | None, list[tuple[str, int, int]]]:
     """The text with pseudonyms in place of personal data, and their (kind, start, end)."""
     places: list[tuple[str, int, int]] = []
@@ -168,15 +221,8 @@ def pseudonymise(text: str | None, key: bytes) -> tuple[str | None, list[tuple[s
         places.append(("email", *m.span()))
         return _email(m[0], key)
 
-    def number(m: re.Match[str]) -> str:
-        new = _KINDS[m.lastgroup][1](m[0], key)
-        if new is None:
-            return m[0]
-        places.append((m.lastgroup, *m.span()))
-        return new
-
     if text and _DIGIT.search(text):
-        text = _NUMBERS.sub(number, text)
+        text, places = _replace_numbers(text, key)
     if text and "@" in text:
         text = _EMAIL.sub(email, text)
     return text, sorted(places, key=lambda p: p[1:])

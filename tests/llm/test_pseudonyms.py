@@ -31,6 +31,24 @@ def test_format_and_links(value):
     assert pseudonymise(value, b"another key")[0] != new
 
 
+# invented for the test: numbers in the published example formats beside other short groups
+@pytest.mark.parametrize("before, value, after", [
+    ("", "4111 1111 1111 1111", " 12/27"), ("", "4111 1111 1111 1111", " 123"), ("", "4111-1111-1111-1111", "-2027"),
+    ("12 ", "4111 1111 1111 1111", ""), ("12/27 ", "4111 1111 1111 1111", " 123"), ("12-", "4111 1111 1111 1111", ""),
+    ("", "3782 822463 10005", " 1234"), ("", "5500005555555559", " 12 27"), ("2027 ", "4111 1111 1111 1111", " 2027 123"),
+    ("", "BE68 5390 0754 7034", " BIC"), ("AB13 ", "BE68 5390 0754 7034", " BANK BIC"), ("", "BE68539007547034", " GEBABEBB"),
+    ("12 ", "555-010-4477", " 99"), ("", "555-010-4477", " 123456"),
+])
+def test_neighbours_hide_no_number(before, value, after):
+    text, ((_, start, end),) = pseudonymise(before + value + after, KEY)
+    assert text == before + pseudonymise(value, KEY)[0] + after and text[start:end] != value and start == len(before)
+
+
+def test_a_card_after_a_telephone_number():
+    phone, card = PRIVATE[5], PRIVATE[1]
+    assert pseudonymise(f"{phone} {card}", KEY)[0] == f"{pseudonymise(phone, KEY)[0]} {pseudonymise(card, KEY)[0]}"
+
+
 def test_validity():
     card = re.sub(r"\D", "", pseudonymise("4111 1111 1111 1111", KEY)[0])
     assert _luhn(card) % 10 == 0 and card[0] == "4"
