@@ -3,8 +3,9 @@
 Byte-pair encoding never merges across the places where the tokenizer first
 splits a text.  A text is therefore cut at such places (white space, and the
 end of a run of plain letters), every piece not seen before goes through the
-tokenizer, and the ids of a text are the ids of its pieces in order.  The ids
-equal those of ``encode(text, add_special_tokens=False)`` on the whole text.
+tokenizer, and the ids of a text are the ids of its pieces in order.  Names of
+special tokens in a text, like ``<|endoftext|>``, are pieces of their own.  The
+ids equal those of ``encode(text, add_special_tokens=False)`` on the whole text.
 """
 
 from __future__ import annotations
@@ -50,7 +51,9 @@ class PieceEncoder:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         self._tokenizer = Tokenizer.from_file(vocabulary)
-        self._tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        added = {t.content for t in self._tokenizer.get_added_tokens_decoder().values()}
+        self._added = sorted(added, key=len, reverse=True)  # the longest name counts
+        self._around_added = re.compile(f"({'|'.join(map(re.escape, self._added))})")
         (space_a,), (a,) = self._split(" a"), self._split("a")
         self._lead = space_a.removesuffix(a)
         self._letters = {ord(c): self._split(c)[0] for c in map(chr, range(256)) if _WORD.fullmatch(f" {c}")}
@@ -66,6 +69,12 @@ class PieceEncoder:
         normal = self._tokenizer.normalizer.normalize_str(text) if self._tokenizer.normalizer else text
         return [word for word, _ in self._tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
 
+    def _pieces(self, text: str) -> list[str]:
+        if not any(name in text for name in self._added):
+            return _PIECES.findall(text)
+        parts = self._around_added.split(text)  # every second part is a name
+        return [p for k, part in enumerate(parts) for p in ([part] if k % 2 else _PIECES.findall(part))]
+
     def _encode_new(self, pieces: list[str]) -> list[list[int]]:
         """Words of plain letters go straight to the model, letter by letter as the tokenizer would spell them."""
         model = self._tokenizer.model.tokenize
@@ -77,7 +86,7 @@ class PieceEncoder:
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         if len(self._number) > MAX_REMEMBERED:
             self._forget()
-        per_text = [_PIECES.findall(t) for t in texts]
+        per_text = [self._pieces(t) for t in texts]
         count = sum(map(len, per_text))
         which = np.fromiter(map(self._number.__getitem__, chain.from_iterable(per_text)), np.int64, count)
         if new := self._number.new:

@@ -13,12 +13,11 @@ from ledgerlens.llm.token_files import read_token_files, token_index, write_toke
 
 from tests.llm.rows import documents, odd_texts, vocabulary
 
-CHARACTERS = [*"ab'stSé ß \n\t  .,1²½ªµ_%ΣσǺ\x1c\x85\xa0 日本ñÉÅ\r|<>😀İ", "<|endoftext|>", "'ll", " ́"]
+CHARACTERS = [*"ab'stSé ß \n\t  .,1²½ªµ_%ΣσǺ\x1c\x85\xa0 日本ñÉÅ\r|<>😀İ", "<|endoftext|>", "<|startoftext|>", "'ll", " ́"]
 
 
 def _whole(name):
     tokenizer = Tokenizer.from_file(vocabulary(name))
-    tokenizer.encode_special_tokens = True
     return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
@@ -31,8 +30,17 @@ def test_ids_are_those_of_the_whole_text(name):
     assert counts.tolist() == [len(whole(t)) for t in texts]
 
 
+@pytest.mark.parametrize("name, end", [("byte_bpe_50k.json", 50256), ("word_bpe_49k.json", 49407)])
+def test_names_of_special_tokens_in_a_text(name, end):
+    whole, encoder = _whole(name), PieceEncoder(vocabulary(name))
+    texts = ["<|endoftext|>", "a <|endoftext|> b", "a  <|endoftext|>  b", "word<|endoftext|>word", "<|startoftext|>é<|endoftext|><|endoftext|>\n"]
+    for text in texts:
+        ids = encoder.encode([text])[0].tolist()
+        assert ids == whole(text) and end in ids
+
+
 def test_sequences_have_no_gaps_and_hold_every_token(spark):
-    texts, whole, capacity = odd_texts(), _whole("byte_bpe_50k.json"), 256
+    texts, whole, capacity = [*odd_texts(), "a <|endoftext|> b"], _whole("byte_bpe_50k.json"), 256
     rows = pack_documents(documents(spark, texts), vocabulary("byte_bpe_50k.json"), capacity).toPandas()
     for k, text in enumerate(texts):
         ids = np.array([*whole(text), 0], "<u4")
@@ -79,7 +87,7 @@ def test_no_more_sequences_than_one_document_at_a_time(seed):
 
 
 def test_token_files_round_trip(spark, scratch):
-    texts, whole = odd_texts(), _whole("word_bpe_49k.json")
+    texts, whole = ["a <|endoftext|> b", *odd_texts()], _whole("word_bpe_49k.json")
     write_token_files(documents(spark, texts).repartition(5), f"{scratch}/ids", vocabulary("word_bpe_49k.json"))
     ids = {r.doc_id: r.token_ids for r in read_token_files(spark, f"{scratch}/ids").collect()}
     assert ids == {k: [*whole(t), 2] for k, t in enumerate(texts)}
