@@ -8,7 +8,9 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import hashing, mixing, nearest, packing, pseudonyms, secrets, simhash, token_files, toxicity, warc
+from ledgerlens.llm import (
+    alignment, hashing, languages, mixing, nearest, packing, pseudonyms, search, secrets, simhash, token_files, toxicity, warc,
+)
 from ledgerlens.sources.paths import read_table, require_checkpoint_dir
 
 
@@ -90,3 +92,28 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Group embeddings of one label whose cosine is 0.98 or more."""
     return hashing.near_duplicate_vectors(read_table(spark, folder, "embeddings"), threshold=0.98)
+
+
+def kept_for_language_test() -> Column:
+    """The quarter of the documents whose languages are kept for testing, by a checksum of the id."""
+    return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predict the language of every document with a model learned from those that aren't kept for testing."""
+    documents = read_table(spark, folder, "documents")
+    model = languages.fit_languages(documents.filter(~kept_for_language_test()), vocabulary("byte_bpe_multi_50k.tiktoken"))
+    predicted = languages.predict_languages(documents, model)
+    return predicted.select("doc_id", kept_for_language_test().alias("held_out"), F.col("language").alias("lang_pred"), "score")
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The 10 documents that match each benchmark item best, which shows where a benchmark has leaked into the corpus."""
+    return search.search_documents(
+        read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"), new_folder(spark, "search-index"), k=10)
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece vocabulary line up in every document."""
+    return alignment.align_tokenizers(
+        read_table(spark, folder, "documents"), new_folder(spark, "alignment"), vocabulary("byte_bpe_50k.json"), vocabulary("piece_bpe_32k.model"))
