@@ -35,7 +35,7 @@ _FOLDED = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or chr(b).isalnum() e
 #: Documents in a block of a list.
 BLOCK = 128
 #: Characters of text in a shard, about.  A shard is searched in one piece, so this bounds memory.
-SHARD_CHARACTERS = 32_000_000
+SHARD_CHARACTERS = 12_000_000
 #: Characters of the searches that go through the index together, about.
 SEARCH_CHARACTERS = 2_000_000
 _INDEX_DDL = (
