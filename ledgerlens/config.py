@@ -39,6 +39,9 @@ class Rules:
 
 DEFAULT_RULES = Rules()
 
+#: Raw rows read from files may carry this column: the names of columns that their file does not have.
+ABSENT_COLUMNS = "absent_columns"
+
 # Standard line fields, in output order.  The first three are required.
 REQUIRED_FIELDS = ("order_id", "total", "platform_fee")
 ORDER_FIELDS = ("order_id", "created_at", "sku", "item_total", "shipping", "tax", "total", "platform_fee")

@@ -15,11 +15,11 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from ledgerlens.config import MONEY
+from ledgerlens.config import ABSENT_COLUMNS, MONEY
 
 NUMBER_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
 
@@ -39,6 +39,12 @@ def parse_money(c, dtype: DecimalType = MONEY) -> Column:
     return F.coalesce(parsed_or_null(c, dtype), F.lit(0).cast(dtype))
 
 
+def parse_cell(raw: DataFrame, column: str, dtype: DecimalType = MONEY) -> Column:
+    """Money text of a raw table's column, but null in rows whose file does not have that column."""
+    value = parse_money(F.col(f"`{column}`"), dtype)
+    return F.when(~F.array_contains(ABSENT_COLUMNS, column), value) if ABSENT_COLUMNS in raw.columns else value
+
+
 def bounded(amount: Column) -> Column:
     """A computed amount as money; one too large for it becomes the largest amount of its sign, so that one extreme cell stops no run."""
     largest = F.lit(Decimal("99999999999999.9999"))

@@ -18,7 +18,7 @@ from ledgerlens.config import (
 )
 from ledgerlens.functions.money import bounded, is_number
 from ledgerlens.operators.classify import classification_at
-from ledgerlens.operators.normalize import union_all
+from ledgerlens.operators.normalize import blank_to_null, union_all
 from ledgerlens.config import DEFAULT_RULES, Rules
 
 
@@ -167,13 +167,13 @@ def approx_difference_quantiles(classified: DataFrame, probs: Sequence[float] =
 
 def approx_distinct_orders(raws: Mapping[str, DataFrame], raw_ledger: DataFrame, rsd: float = 0.005,
                            platforms: Mapping[str, PlatformSpec] = PLATFORMS) -> DataFrame:
-    """HyperLogLog++ estimates of distinct order ids per export and related ids in the ledger."""
+    """HyperLogLog++ estimates of distinct order ids per export and related ids in the ledger; empty text is no id."""
     parts = []
     for name, df in sorted(raws.items(), key=lambda kv: platforms[kv[0]].rank):
-        col = platforms[name].columns["order_id"]
-        parts.append(df.agg(F.approx_count_distinct(F.col(col), rsd).alias("n")).select(F.lit(name).alias("source"), "n"))
-    lid = F.col(LEDGER.columns["order_id"])
-    parts.append(raw_ledger.agg(F.approx_count_distinct(F.when(lid != "", lid), rsd).alias("n"))
+        oid = blank_to_null(F.col(platforms[name].columns["order_id"]))
+        parts.append(df.agg(F.approx_count_distinct(oid, rsd).alias("n")).select(F.lit(name).alias("source"), "n"))
+    lid = blank_to_null(F.col(LEDGER.columns["order_id"]))
+    parts.append(raw_ledger.agg(F.approx_count_distinct(lid, rsd).alias("n"))
                  .select(F.lit("ledger").alias("source"), "n"))
     return union_all(parts).select("source", F.col("n").cast("double").alias("approx_ids"))
 

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.config import LEDGER, LEDGER_COLUMNS, LEDGER_MONEY, LEDGER_REQUIRED, MONEY, RATE
-from ledgerlens.functions.money import parse_money
+from ledgerlens.functions.money import parse_cell
 from ledgerlens.operators.normalize import blank_to_null, union_all
 
 
@@ -47,7 +47,8 @@ def load_settlements(raw: DataFrame, columns: Mapping[str, str] | None = None) -
             if c is None:
                 c = F.lit(0).cast(dtype) if name == "channel_fee" else F.lit(None).cast(dtype)
             else:
-                c = parse_money(c, dtype)
+                c = parse_cell(raw, src, dtype)
+                c = F.coalesce(c, F.lit(0).cast(dtype)) if name == "channel_fee" else c
         else:
             c = F.lit(None).cast("string") if c is None else c.cast("string")
             if name == "order_id":
@@ -58,6 +59,14 @@ def load_settlements(raw: DataFrame, columns: Mapping[str, str] | None = None) -
     return raw.select(*cols.values(), pos.alias("ledger_pos"), loaded.alias("ledger_loaded_at"))
 
 
+def distinct_payments(ledger: DataFrame) -> DataFrame:
+    """The ledger with each transaction once, however often it was loaded; rows without a transaction id go by their position."""
+    position = F.when(F.col("transaction_id").isNull(), F.col("ledger_pos"))
+    rest = [c for c in ledger.columns if c != "transaction_id"]
+    once = ledger.groupBy("transaction_id", position.alias("_pos")).agg(F.min_by(F.struct(*rest), "ledger_pos").alias("_row"))
+    return once.select("transaction_id", "_row.*")
+
+
 def _split(df: DataFrame):
     return df.where(F.col("order_id").isNotNull()), df.where(F.col("order_id").isNull())
 
@@ -87,34 +96,31 @@ def unpaid_orders(orders: DataFrame, ledger: DataFrame) -> DataFrame:
 ROW, ORPHAN, DROP = "row", "orphan", "drop"
 
 
-# A key is heavy - and gets salted - when it holds at least this many ledger rows
-# and at least this share of the ledger; the share caps heavy keys at 10,000.
-HEAVY_FLOOR_ROWS = 100_000
-HEAVY_SHARE = 1e-4
-# Ledger rows per salt of a heavy key: its salt count is its rows / this, at most the partition count.
+#: A key with at least about this many ledger rows is heavy, whatever the ledger's size, and gets salted.
+HEAVY_ROWS = 100_000
+#: Heavy keys that are salted at most, the largest first; they are broadcast, at some 50 bytes each.
+MOST_HEAVY_KEYS = 1_000_000
+#: Ledger rows per salt of a heavy key: its salt count is its rows / this, at most the partition count.
 ROWS_PER_SALT = 100_000
+#: Rows that a key of HEAVY_ROWS rows has in the sample it is found by.
+SAMPLED_ROWS = 200
 
 
-def heavy_ids(ledger: DataFrame, salts: int, heavy_rows: int | None = None,
-              rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
-    """Order ids (null included) holding so many ledger rows that one task should not join them alone.
+def heavy_ids(ledger: DataFrame, salts: int, heavy_rows: int = HEAVY_ROWS, rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
+    """Order ids (null included) with so many ledger rows that one task should not join them alone.
 
-    One partial-then-final count over the ledger's id column gives, per heavy
-    key, ``_nsalt``: how many salts to spread it over, so that each salt gets
-    about ``rows_per_salt`` rows.  The result is at most ``1 / HEAVY_SHARE``
-    rows (a key must hold that share of the ledger), so it is safe to
-    broadcast, and the order copies it causes total at most
-    ledger rows / ``rows_per_salt`` plus one per heavy key.  ``heavy_rows``
-    fixes the threshold instead (tests use it on small inputs).
+    They are found in a sample by hash, one row in ``heavy_rows / SAMPLED_ROWS``,
+    so only that share of the ledger's ids is shuffled.  A heavy id has some 200
+    rows there, and it is recognised from two thirds of that.  ``_nsalt`` says how
+    many salts to spread it over, for about ``rows_per_salt`` rows each.  The
+    sample decides how rows are spread, never which rows there are.
     """
-    counts = ledger.groupBy("order_id").agg(F.count(F.lit(1)).alias("_n"))
-    if heavy_rows is None:
-        share = ledger.select((F.count(F.lit(1)) * F.lit(HEAVY_SHARE)).alias("s")).scalar()
-        limit = F.greatest(F.lit(HEAVY_FLOOR_ROWS).cast("double"), share)
-    else:
-        limit = F.lit(heavy_rows)
-    nsalt = F.least(F.lit(salts), F.ceil(F.col("_n") / F.lit(rows_per_salt))).cast("int")
-    return counts.where(F.col("_n") >= limit).select(F.col("order_id").alias("_hid"), nsalt.alias("_nsalt"))
+    every = max(1, heavy_rows // SAMPLED_ROWS)
+    least = heavy_rows if every == 1 else heavy_rows * 2 // (3 * every)
+    sampled = ledger.where(F.pmod(F.xxhash64("ledger_pos", "transaction_id"), F.lit(every)) == 0)
+    counts = sampled.groupBy("order_id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= least)
+    nsalt = F.least(F.lit(salts), F.ceil(F.col("_n") * every / F.lit(rows_per_salt))).cast("int")
+    return counts.orderBy(F.desc("_n")).limit(MOST_HEAVY_KEYS).select(F.col("order_id").alias("_hid"), nsalt.alias("_nsalt"))
 
 
 def _flag_heavy(df: DataFrame, heavy: DataFrame, name: str) -> DataFrame:
@@ -126,7 +132,7 @@ def _flag_heavy(df: DataFrame, heavy: DataFrame, name: str) -> DataFrame:
 
 
 def reconcile_join(orders: DataFrame, ledger: DataFrame, salts: int | None = None,
-                   heavy_rows: int | None = None, rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
+                   heavy_rows: int = HEAVY_ROWS, rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
     """Orders and ledger rows in ONE full outer join: pairs, unpaid orders and orphans together.
 
     ``kind`` is 'row' for an order-payment pair or an unpaid order (then

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ledgerlens.config import (
     AMOUNT_FIELDS, MONEY, PLATFORMS, REQUIRED_FIELDS, PlatformSpec,
 )
-from ledgerlens.functions.money import parse_money
+from ledgerlens.functions.money import parse_cell
 
 
 def platform_spec(name: str, platforms: Mapping[str, PlatformSpec] = PLATFORMS) -> PlatformSpec:
@@ -55,7 +55,7 @@ def normalize_lines(raw: DataFrame, spec: PlatformSpec, columns: Mapping[str, st
         cols[field] = blank_to_null(c) if field == "order_id" else c
     for field in AMOUNT_FIELDS:
         c = _source(raw, columns.get(field), field, field in REQUIRED_FIELDS, what)
-        cols[field] = F.lit(None).cast(MONEY) if c is None else parse_money(c)
+        cols[field] = F.lit(None).cast(MONEY) if c is None else parse_cell(raw, columns[field])
     src_row = _source(raw, "src_row", "src_row", True, what).cast("bigint")  # it says which line of an order is first
     loaded = F.col("loaded_at") if "loaded_at" in raw.columns else F.lit(None).cast("timestamp")
     return raw.select(
@@ -100,6 +100,7 @@ def dedup_orders(lines: DataFrame) -> DataFrame:
         F.min_by("platform_fee", "src_row").alias("platform_fee"),
         F.min("src_row").alias("order_pos"),
         F.count(F.lit(1)).alias("lines"),
+        F.min_by("created_at", "src_row").alias("created_at"),
         F.min_by(created_day(F.col("created_at")), "src_row").alias("created_day"),
         F.min_by("currency", "src_row").alias("currency"),
     )

@@ -27,8 +27,8 @@ from ledgerlens.operators.normalize import (
 from ledgerlens.plans import history, output
 from ledgerlens.plans.run import Run, reconcile
 from ledgerlens.sources import csv
-from ledgerlens.sources.paths import read_table, require_checkpoint_dir
-from ledgerlens.sources.tables import RawInputs, ingest, read_export, read_ledger, read_report_files
+from ledgerlens.sources.paths import read_table, require_checkpoint_dir, state_folder
+from ledgerlens.sources.tables import RawInputs, ingest, present_exports, read_export, read_ledger, read_report_files
 
 RANK_COLUMNS = ("rank",) + CLASSIFY_COLUMNS
 
@@ -72,7 +72,7 @@ def normalize_by_mapping(spark: SparkSession, folder: str, platforms=DEFAULT_PLA
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
-    return _normalize(ingest(spark, folder).exports)
+    return _normalize(present_exports(spark, folder))
 
 
 def coerce_amounts(spark: SparkSession, folder: str) -> DataFrame:
@@ -400,11 +400,12 @@ def reconcile_run(spark: SparkSession, folder: str, run_id: str | None = None, o
 
 def monthly_close(spark: SparkSession, folder: str, output_root: str | None = None) -> DataFrame:
     """Write one run per month as the data stood at its end, then list the written runs with their narratives."""
-    root = output_root or f"{_state_root(spark, 'monthly_close', folder)}"
+    root = output_root or f"{state_folder(spark, 'monthly_close', folder)}"
     inputs = ingest(spark, folder)
-    for month, end in history.months(inputs):
+    months = history.months(inputs)
+    for month, end in months:
         output.write_run(reconcile(inputs.where(F.col("loaded_at") < F.lit(end).cast("timestamp"))), root, month)
-    return output.written_runs(spark, root)
+    return output.written_runs(spark, root, [month for month, _ in months])  # not those of an earlier, longer history
 
 
 # -- CSV downloads ------------------------------------------------------------------
@@ -416,7 +417,8 @@ def _downloads(spark: SparkSession, folder: str) -> DataFrame:
 def load_csv_orders(spark: SparkSession, folder: str, platform: str = "shopify") -> tuple[DataFrame, DataFrame]:
     """One platform's CSV downloads in one load: its lines with their orders' amounts, and its orders."""
     spec = platform_spec(platform)
-    lines = normalize_lines(csv.read_export_csv(_downloads(spark, folder), spec.name), spec)
+    records = csv.stored_records(_downloads(spark, folder), (spec.name,))
+    lines = normalize_lines(csv.raw_rows(records, spec.name), spec)
     orders = _dedup(lines)
     detail = _line_detail(lines, orders).select(*csv.file_and_record(F.col("src_row")), *LINE_COLUMNS[:-1])
     return detail, orders.select(*ORDER_COLUMNS)
@@ -435,8 +437,8 @@ def rejected_csv_records(spark: SparkSession, folder: str) -> DataFrame:
 def reconcile_csv(spark: SparkSession, files: DataFrame, run_id: str | None = None, output_root: str | None = None,
                   threshold=None, channel: str = "feishu", webhook_url: str | None = None) -> DataFrame:
     """The whole run over CSV downloads given as rows (file_id, file_name, content); unreadable parts are written beside it."""
-    run = reconcile(csv.ingest_csv(files), _rules(threshold))
-    rejected = csv.rejected_records(csv.csv_records(files))
+    records = csv.stored_records(files)
+    run, rejected = reconcile(csv.ingest_records(records), _rules(threshold)), csv.rejected_records(records)
     return output.reconcile_run(run, output_root or default_output_root(spark), run_id, channel, webhook_url, {"rejected": rejected})
 
 
@@ -446,16 +448,10 @@ def reconcile_csv_files(spark: SparkSession, folder: str, run_id: str | None = N
     return reconcile_csv(spark, _downloads(spark, folder), run_id, output_root, threshold)
 
 
-def _state_root(spark: SparkSession, kind: str, folder: str) -> str:
-    import hashlib
-    key = hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:12]
-    return f"{require_checkpoint_dir(spark).rstrip('/')}/{kind}/{key}"
-
-
 def reconcile_incremental(spark: SparkSession, folder: str, state_root: str | None = None) -> DataFrame:
     """Bring the incremental state up to date with every landed batch, then return its current rows."""
     from ledgerlens.streaming.incremental import IncrementalReconciler
 
-    rec = IncrementalReconciler(spark, state_root or _state_root(spark, "incremental", folder))
+    rec = IncrementalReconciler(spark, state_root or state_folder(spark, "incremental", folder))
     rec.run_until_done(ingest(spark, folder))
     return rec.classified()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -34,6 +36,12 @@ def require_checkpoint_dir(spark: SparkSession) -> str:
     raise RuntimeError("spark.checkpoint.dir is not set: jobs that cut lineage need a shared, reliable folder")
 
 
+def state_folder(spark: SparkSession, kind: str, folder: str) -> str:
+    """Where a job keeps its state about a warehouse folder between calls."""
+    key = hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:12]
+    return f"{require_checkpoint_dir(spark).rstrip('/')}/{kind}/{key}"
+
+
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 

@@ -62,28 +62,35 @@ def read_report_files(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, REPORT_FILES_TABLE)
 
 
+def _exports(spark: SparkSession, folder: str, platforms: Iterable[str]) -> dict[str, DataFrame]:
+    specs = sorted((platform_spec(p) for p in platforms), key=lambda s: s.rank)
+    tables = {s.name: try_read_table(spark, folder, s.table) for s in specs}
+    return {name: conform(df, PLATFORMS[name].table_schema()) for name, df in tables.items() if df is not None}
+
+
+def _absent_exports(platforms: Iterable[str]) -> str:
+    return "every order export (" + ", ".join(PLATFORMS[n].table for n in platforms) + ")"
+
+
+def present_exports(spark: SparkSession, folder: str, platforms: Iterable[str] = DEFAULT_PLATFORMS) -> dict[str, DataFrame]:
+    """Every present export in fixed platform order; none at all is an error."""
+    exports = _exports(spark, folder, platforms)
+    if not exports:
+        raise FileNotFoundError(f"nothing to read in {folder}: missing {_absent_exports(platforms)}")
+    return exports
+
+
 def ingest(spark: SparkSession, folder: str, platforms: Iterable[str] = DEFAULT_PLATFORMS) -> RawInputs:
     """Every present export in fixed platform order, plus the ledger.
 
     An absent export is skipped; no export at all, or no ledger, is an error
     that names what is missing.
     """
-    names = [platform_spec(p).name for p in platforms]
-    exports = {}
-    for name in sorted(names, key=lambda n: PLATFORMS[n].rank):
-        df = try_read_table(spark, folder, PLATFORMS[name].table)
-        if df is not None:
-            exports[name] = conform(df, PLATFORMS[name].table_schema())
-    ledger = try_read_table(spark, folder, LEDGER.table)
-    ledger = None if ledger is None else conform(ledger, ledger_table_schema())
-    missing = []
-    if not exports:
-        missing.append("every order export (" + ", ".join(PLATFORMS[n].table for n in names) + ")")
-    if ledger is None:
-        missing.append(f"the settlement ledger ({LEDGER.table})")
+    exports, ledger = _exports(spark, folder, platforms), try_read_table(spark, folder, LEDGER.table)
+    missing = [_absent_exports(platforms)] * (not exports) + [f"the settlement ledger ({LEDGER.table})"] * (ledger is None)
     if missing:
         raise FileNotFoundError(f"nothing to reconcile in {folder}: missing " + " and ".join(missing))
-    return RawInputs(exports, ledger)
+    return RawInputs(exports, conform(ledger, ledger_table_schema()))
 
 
 def loaded_by(cutoff) -> Column:

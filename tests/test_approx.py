@@ -5,11 +5,14 @@ from pyspark.sql import functions as F
 from ledgerlens.plans import jobs
 from ledgerlens.sources.tables import ingest
 from ledgerlens.config import PLATFORMS
+from ledgerlens.operators import analysis
+
+from tests.builders import amz, inputs, pay, shop
 
 
 def test_distinct_ids_within_two_percent(spark, small):
     ins = ingest(spark, small)
-    exact = {n: df.where(F.col(PLATFORMS[n].columns["order_id"]).isNotNull())
+    exact = {n: df.where(F.col(PLATFORMS[n].columns["order_id"]) != "")
              .select(PLATFORMS[n].columns["order_id"]).distinct().count() for n, df in ins.exports.items()}
     exact["ledger"] = ins.ledger.where("related_order_id <> ''").select("related_order_id").distinct().count()
     got = {r.source: r.approx_ids for r in jobs.approx_distinct_orders(spark, small).collect()}
@@ -18,6 +21,12 @@ def test_distinct_ids_within_two_percent(spark, small):
         assert abs(got[k] - v) <= 0.02 * v
 
 
+def test_empty_text_is_no_id(spark):
+    ins = inputs(spark, shopify=[shop("", "1.00", "0", 0), shop(None, "1.00", "0", 1)], amazon=[amz("A", "1.00", "0", 0)], ledger=[pay("P", "", "1.00", "0", 0)])
+    rows = analysis.approx_distinct_orders(ins.exports, ins.ledger).collect()
+    assert {r.source: r.approx_ids for r in rows} == {"shopify": 0, "amazon": 1, "ledger": 0}
+
+
 def test_quantiles_are_actual_values_near_their_rank(spark, small):
     run = jobs.run_of(spark, small)
     diffs = {}
