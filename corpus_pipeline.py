@@ -16,18 +16,29 @@ from ledgerlens.llm import jobs, mixing, packing, pseudonyms, simhash, toxicity
 from ledgerlens.sources.paths import read_table
 
 
+def numbered(spark: SparkSession, docs: DataFrame) -> tuple[DataFrame, str]:
+    """The documents with a number of their own each, and the name of its column.
+
+    Ids may be null or repeated, so decisions on documents are joined back by this number.  The
+    documents are written with it, so that every use reads the same numbers.
+    """
+    name = next(n for k in range(len(docs.columns) + 1) if (n := f"row_{k}") not in docs.columns)
+    path = jobs.new_folder(spark, "numbered")
+    docs.withColumn(name, F.monotonically_increasing_id()).write.parquet(path)
+    return spark.read.parquet(path), name
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop the documents that the toxicity model of the folder's labels scores at 0.5 or more."""
-    scored = toxicity.score_toxicity(docs, jobs.toxicity_model(spark, folder))
-    toxic = scored.filter("score >= 0.5").select("doc_id")
-    return docs.join(toxic, "doc_id", "left_anti").select(*docs.columns)
+    return toxicity.without_toxic(docs, jobs.toxicity_model(spark, folder))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group whose fingerprints are linked."""
-    groups = simhash.simhash_groups(docs, shingle_words=3, radius=3)
-    kept = groups.filter("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    """Keep the first document of each group whose fingerprints are linked."""
+    rows, number = numbered(spark, docs)
+    groups = simhash.simhash_groups(rows, shingle_words=3, radius=3, id_column=number)
+    kept = groups.filter("doc_id = component_id").select(F.col("doc_id").alias(number))
+    return rows.join(kept, number, "left_semi").select(*docs.columns)
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -37,9 +48,10 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Take each document as many times as the mix of sources asks for: not at all, once or twice."""
-    copies = mixing.mix_sources(docs).filter("copies > 0").select("doc_id", "copies")
-    repeated = docs.join(copies, "doc_id").withColumn("copies", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-    return repeated.select(*docs.columns)
+    rows, number = numbered(spark, docs)
+    taken = mixing.mix_sources(rows, id_column=number).filter("copies > 0")
+    copies = taken.select(F.col("doc_id").alias(number), F.explode(F.sequence(F.lit(1), F.col("copies"))))
+    return rows.join(copies, number).select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

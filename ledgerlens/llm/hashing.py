@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.components import connected_components
+from ledgerlens.llm.ranks import id_or_stand_in, without_stand_in
 from ledgerlens.sources.paths import require_checkpoint_dir
 
 
@@ -120,7 +121,9 @@ def near_duplicate_vectors(
     linked.  n_links counts a vector's links, component_id is the smallest id
     reachable over links, its own included, and kept marks that one.  Vectors
     with a null label, and those that are null, empty, zero or not wholly
-    finite have no links.  Ids must be unique and vectors of one length.
+    finite have no links.  Ids must be unique and vectors of one length.  A
+    vector without an id has its links all the same; where no vector of a
+    component has one, component_id is null and all are kept.
 
     Equal vectors are compared once, with their count.  Buckets of any size
     are cut into tiles of about ``tile_rows`` vectors, and tile pairs spread
@@ -135,7 +138,9 @@ def near_duplicate_vectors(
         F.col(id_column).cast("bigint").alias("vec_id"), F.col(label_column).cast("string").alias("label"),
         F.when(usable, F.col(vector_column)).alias("vector"),
     )
-    classes = rows.filter("vector is not null").groupBy("label", "vector").agg(F.min("vec_id").alias("id"), F.count(F.lit(1)).alias("copies"))
+    classes = rows.filter("vector is not null").groupBy("label", "vector").agg(
+        F.min("vec_id").alias("id"), F.count(F.lit(1)).alias("copies")
+    ).withColumn("id", id_or_stand_in(F.col("id"), "label", "vector"))
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -173,7 +178,7 @@ def near_duplicate_vectors(
     known = keyed.select("label", "vector", "id", "copies").join(links, "id", "left").join(
         components, F.col("id") == F.col("node"), "left"
     ).select("label", "vector", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"), F.coalesce("component", "id").alias("component"))
-    component = F.coalesce("component", "vec_id")
+    component = F.coalesce(without_stand_in(F.col("component")), F.when(F.col("component").isNull(), F.col("vec_id")))
     return rows.join(known, ["label", "vector"], "left").select(
-        "vec_id", F.coalesce("n_links", F.lit(0)).cast("bigint").alias("n_links"), component.alias("component_id"), (component == F.col("vec_id")).alias("kept")
+        "vec_id", F.coalesce("n_links", F.lit(0)).cast("bigint").alias("n_links"), component.alias("component_id"), component.eqNullSafe(F.col("vec_id")).alias("kept")
     )

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.ranks import hashed_sample
+from ledgerlens.llm.ranks import hashed_sample, id_or_stand_in, without_stand_in
 from ledgerlens.sources.paths import require_checkpoint_dir
 
 INDEXED = "id bigint, vector array<bigint>, is_query boolean, pivot int, distance double, norm double"
@@ -33,7 +33,8 @@ def quantised(vectors: DataFrame, is_query: Column, scale: int, id_column: str,
     finite = F.forall(vector_column, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     scaled = F.transform(vector_column, lambda x: F.floor(x.cast("double") * scale).cast("bigint"))
     asked = F.coalesce(is_query, F.lit(False)).alias("is_query")
-    return vectors.filter(usable & finite).select(F.col(id_column).cast("bigint").alias("id"), scaled.alias("vector"), asked)
+    own = id_or_stand_in(F.col(id_column).cast("bigint"), vector_column).alias("id")
+    return vectors.filter(usable & finite).select(own, scaled.alias("vector"), asked)
 
 
 def choose_pivots(rows: DataFrame, pivots: int, sample: int) -> np.ndarray:
@@ -100,7 +101,7 @@ def top_k(
     """For each query row (query_id, rank from 1, vec_id, score): its k highest inner products with the other rows.
 
     Vectors are compared after scaling to whole numbers, so scores are exact;
-    ties go to the smaller id.  A query with fewer than k other rows gets all
+    ties go to the smaller id, a null one last.  A query with fewer than k other rows gets all
     of them.  ``is_query`` is a condition on the rows.  Ids must be unique
     and vectors of one length; a block holds at most about ``block_rows``
     vectors and as many queries, whatever the sizes of the rings.
@@ -171,4 +172,4 @@ def top_k(
 
     barred = queries.join(bars, "id", "left").select("id", "vector", "slice", "bar")
     wide = barred.mapInArrow(expanded, "ring_pivot int, ring int, tile int, slice int, id bigint, vector array<bigint>")
-    return _search(members, wide, k).select("query_id", F.col("rank").cast("int").alias("rank"), F.col("id").alias("vec_id"), "score")
+    return _search(members, wide, k).select(without_stand_in(F.col("query_id")).alias("query_id"), F.col("rank").cast("int").alias("rank"), without_stand_in(F.col("id")).alias("vec_id"), "score")

@@ -2,10 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+#: Ids from here on stand for rows without an id.
+NO_ID = 1 << 62
+
+
+def id_or_stand_in(row_id: Column, *content: str) -> Column:
+    """An id, or for a null one a number from the row's content that is larger than any id."""
+    return F.coalesce(row_id, F.lit(NO_ID) + F.shiftrightunsigned(F.xxhash64(*content), 2))
+
+
+def without_stand_in(row_id: Column) -> Column:
+    """The id again: null for a stand-in."""
+    return F.when(row_id < NO_ID, row_id)
+
+
 def hashed_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
     """The ``size`` rows with the smallest hashes of their key, or all rows if there are fewer.
 

@@ -102,6 +102,18 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, id_column: str =
     return wanted.mapInArrow(scored, "doc_id bigint, density double, score double")
 
 
+def without_toxic(documents: DataFrame, model: ToxicityModel, text_column: str = "text") -> DataFrame:
+    """The documents that score below 0.5, whatever their ids, with all their columns and without a shuffle."""
+    at = documents.columns.index(text_column)
+
+    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            # the curve passes 0.5 where its argument passes 0
+            yield batch.filter(pa.array([model.intercept + model.slope * lexicon_density(t.as_py(), model) < 0 for t in batch.column(at)], pa.bool_()))
+
+    return documents.mapInArrow(clean, documents.schema)
+
+
 def _near_copy_keys(text: str, keys: int) -> list[int]:
     """Smallest hashes of a text's five-word shingles, in several orders: near copies share most of them, others none."""
     from xxhash import xxh64_intdigest

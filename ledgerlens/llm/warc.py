@@ -24,6 +24,8 @@ SKIPPABLE = range(0x184D2A50, 0x184D2A60)
 DICTIONARY_FRAME = 0x184D2A5D
 FRAME = 0xFD2FB528
 EMPTY_FRAME = SKIPPABLE[0].to_bytes(4, "little") + bytes(4)
+#: Bytes of payload in an archive, about.  A reader takes an archive whole, and Spark takes files of up to 2 GB.
+ARCHIVE_BYTES = 500_000_000
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
@@ -32,14 +34,25 @@ def payload_digest(payload: bytes) -> str:
     return b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def record(page_id: int, url: str | None, payload: bytes, refers_to: int | None, when: str) -> bytes:
+def page_name(page_id: int | None) -> str:
+    """A page's name in an archive; pages without an id share one."""
+    return f"urn:page:{'none' if page_id is None else page_id}"
+
+
+def page_number(name: str) -> int | None:
+    """The id that ``page_name`` made this name from."""
+    number = name.strip("<>").rpartition(":")[2]
+    return None if number == "none" else int(number)
+
+
+def record(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None, when: str) -> bytes:
     """One WARC record: a response with its payload, or a revisit that refers to the page with the same payload."""
     http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n" % len(payload)
     block = http + payload if refers_to is None else http
-    target = "".join(c if c.isprintable() and not c.isspace() else "%%%02X" % ord(c) for c in url or f"urn:page:{page_id}")
+    target = "".join(c if c.isprintable() and not c.isspace() else "%%%02X" % ord(c) for c in url or page_name(page_id))
     headers = {
         "WARC-Type": "response" if refers_to is None else "revisit",
-        "WARC-Record-ID": f"<urn:page:{page_id}>",
+        "WARC-Record-ID": f"<{page_name(page_id)}>",
         "WARC-Date": when,
         "WARC-Target-URI": target,
         "WARC-Payload-Digest": f"sha1:{payload_digest(payload)}",
@@ -47,7 +60,7 @@ def record(page_id: int, url: str | None, payload: bytes, refers_to: int | None,
         "Content-Length": str(len(block)),
     }
     if refers_to is not None:
-        headers |= {"WARC-Profile": SAME_PAYLOAD, "WARC-Refers-To": f"<urn:page:{refers_to}>"}
+        headers |= {"WARC-Profile": SAME_PAYLOAD, "WARC-Refers-To": f"<{page_name(refers_to)}>"}
     head = "".join(f"{name}: {value}\r\n" for name, value in headers.items())
     return f"WARC/1.1\r\n{head}\r\n".encode() + block + b"\r\n\r\n"
 
@@ -68,12 +81,17 @@ def train_dictionary(pages: DataFrame, samples: int = 400, size: int = 65_536) -
         return b""
 
 
-def write_archives(pages: DataFrame, path: str, least_payload: int = 0, when: str | None = None, level: int = 3) -> None:
+def write_archives(
+    pages: DataFrame, path: str, least_payload: int = 0, when: str | None = None, level: int = 3, archive_bytes: int = ARCHIVE_BYTES,
+) -> None:
     """Write a record per page (columns page_id, url and html) to archives under ``path``, which must not exist yet.
 
     The payload is the html in UTF-8; a null counts as empty.  Of the pages
     with one payload of at least ``least_payload`` bytes, that with the
-    largest id is written in full, and the others refer to it.
+    largest id is written in full, and the others refer to it.  Every row gives
+    one record: repeated rows are all written in full, and so are equal pages
+    if none has an id.  The more bytes there are, the more archives, of about
+    ``archive_bytes`` at most.
     """
     import zstandard
 
@@ -83,9 +101,14 @@ def write_archives(pages: DataFrame, path: str, least_payload: int = 0, when: st
         F.col("page_id").cast("bigint").alias("page_id"), F.col("url").cast("string").alias("url"),
         F.coalesce(F.col("html").cast("string"), F.lit("")).alias("html"),
     )
-    digests = rows.filter(F.octet_length("html") >= least_payload).select("page_id", F.unhex(F.sha1("html")).alias("digest"))
-    shared = digests.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count(F.lit(1)).alias("n")).filter("n > 1")
-    revisits = digests.join(shared, "digest").filter("page_id <> refers_to").select("page_id", "refers_to")
+    digest = F.when(F.octet_length("html") >= least_payload, F.sha1("html"))
+    # pages are told apart by id and payload, as an id may be null or repeated
+    pages_of = rows.select("page_id", digest.alias("digest")).filter("digest is not null").distinct()
+    shared = pages_of.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count(F.lit(1)).alias("n")).filter("n > 1 and refers_to is not null")
+    key = F.concat_ws(" ", "page_id", "digest").alias("key")
+    revisits = pages_of.join(shared, "digest").filter("not page_id <=> refers_to").select(key, "refers_to")
+    payload = rows.agg(F.sum(F.octet_length("html"))).first()[0] or 0
+    archives = max(pages.sparkSession.sparkContext.defaultParallelism, -(-payload // archive_bytes))
 
     def frames(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = zstandard.ZstdCompressionDict(dictionary) if dictionary else None
@@ -98,7 +121,9 @@ def write_archives(pages: DataFrame, path: str, least_payload: int = 0, when: st
             first = []
             yield pa.record_batch([pa.array(made, pa.binary())], names=["frame"])
 
-    written = rows.join(revisits, "page_id", "left").select("page_id", "url", "html", "refers_to").mapInArrow(frames, "frame binary")
+    keyed = rows.withColumn("digest", digest).select("page_id", "url", "html", key).repartition(archives, "key")
+    joined = keyed.join(revisits.repartition(archives, "key"), "key", "left")
+    written = joined.select("page_id", "url", "html", "refers_to").mapInArrow(frames, "frame binary")
     written.select(F.col("frame").cast("string")).write.option("lineSep", EMPTY_FRAME.decode("ascii")).text(path)
 
 
@@ -161,7 +186,6 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number = lambda name: int(name.strip("<>").rpartition(":")[2])
         for batch in batches:
             for archive in batch.column(0):
                 rows, held = [], 0
@@ -173,7 +197,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
                         raise ValueError(f"{headers['warc-record-id']}: the payload is not the one described")
                     refers_to = headers.get("warc-refers-to")
                     full = payload.decode("utf-8") if kind == "response" else None
-                    rows.append((number(headers["warc-record-id"]), size, digest, kind, refers_to and number(refers_to), full))
+                    rows.append((page_number(headers["warc-record-id"]), size, digest, kind, refers_to and page_number(refers_to), full))
                     held += len(payload)
                     if held > 8_000_000:
                         yield pa.RecordBatch.from_pylist([dict(zip(schema.names, r)) for r in rows], schema)

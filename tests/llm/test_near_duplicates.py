@@ -94,3 +94,10 @@ def test_groups_of_vectors(spark):
         assert {r.vec_id: r.n_links for r in found} == {r[0]: sum(a == r[0] for a, _ in links) for r in rows}
         assert all(r.kept == (r.vec_id == r.component_id) for r in found)
     assert near_duplicate_vectors(frame.limit(0)).count() == 0
+
+
+def test_vectors_without_an_id_keep_their_links(spark):
+    rows = [(None, "a", [1.0, 0.0]), (5, "a", [1.0, 0.01]), (None, "b", [1.0, 0.0]), (None, "b", [1.0, 0.0]), (7, "a", [0.0, 1.0])]
+    found = near_duplicate_vectors(spark.createDataFrame(rows, "vec_id bigint, label string, embedding array<float>")).collect()
+    assert sorted((r.vec_id or 0, r.n_links, r.component_id or 0, r.kept) for r in found) == [
+        (0, 1, 0, True), (0, 1, 0, True), (0, 1, 5, False), (5, 1, 5, True), (7, 0, 7, True)]

@@ -35,3 +35,9 @@ def test_few_rows(spark, count):
     rows = [(10 * i, [float(i), 1.0], "x", "x") for i in range(count)]
     found = top_k(spark.createDataFrame(rows, SCHEMA), F.col("vec_id") % 10 == 0)
     assert sorted(map(tuple, found.select("query_id", "rank", "vec_id", "score").collect())) == _brute(rows, 5)
+
+
+def test_vectors_without_an_id_are_candidates(spark):
+    rows = [(0, [1.0, 0.0]), (10, [0.5, 0.0]), (None, [2.0, 0.0]), (3, [0.1, 0.0])]
+    found = top_k(spark.createDataFrame(rows, "vec_id bigint, embedding array<float>"), F.col("vec_id") % 10 == 0, 2)
+    assert sorted((r.query_id, r["rank"], r.vec_id) for r in found.collect()) == [(0, 1, None), (0, 2, 10), (10, 1, None), (10, 2, 0)]

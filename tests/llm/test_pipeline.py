@@ -31,3 +31,22 @@ def test_empty_documents(spark, data_root):
     for _, stage in corpus_pipeline.STAGES:
         docs = stage(spark, docs, folder)
     assert docs.count() == 0
+
+
+def test_rows_with_null_and_repeated_ids(spark, data_root):
+    folder, stages = os.path.join(data_root, "odd"), dict(corpus_pipeline.STAGES)
+    toxic = "SELECT d.text FROM {docs} d JOIN {labels} l USING (doc_id) WHERE toxic = 1 AND length(text) > 100 LIMIT 40"
+    tables = {t: read_table(spark, folder, t) for t in ("documents", "labels")}
+    bad = [r.text for r in spark.sql(toxic, docs=tables["documents"], labels=tables["labels"]).collect()]
+    good = [" ".join(f"{a}{k}" for a in "lamp stone river cloud garden window".split()) for k in range(30)]
+    rows = [(None if k % 2 else 7, t, "en", "s", len(t)) for k, t in enumerate(good + bad)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string, n_chars bigint")
+    clean = stages["toxicity"](spark, docs, folder)
+    kept = [r.text for r in clean.collect()]
+    assert set(good) <= set(kept) and len(kept) < len(good) + len(bad) / 2
+    once = docs.filter("length(text) < 100 and text like 'lamp%'")
+    single = stages["simhash_near_dedup"](spark, once.union(once), folder).checkpoint()
+    groups = simhash.simhash_groups(once.selectExpr("monotonically_increasing_id() AS doc_id", "text"))
+    assert single.count() == single.select("text").distinct().count() == groups.select("component_id").distinct().count()
+    mixed = stages["source_mix"](spark, once, folder)
+    assert mixed.count() == 45 and {r["count"] for r in mixed.groupBy("text").count().collect()} == {1, 2}

@@ -61,3 +61,22 @@ def test_broken_records_are_errors(old, new):
 def test_bytes_that_are_no_archive():
     with pytest.raises(ValueError):
         list(read_records(b"plain text"))
+
+
+def test_null_and_repeated_ids_keep_their_payloads(spark, scratch):
+    rows = [(1, "u", "same"), (1, "u", "other"), (2, "u", "same"), (None, "u", "same"), (None, "u", "alone"), (3, "u", "twice"), (3, "u", "twice")]
+    write_archives(_pages(spark, rows), f"{scratch}/a")
+    found = sorted((r.page_id or 0, r.payload_digest, r.refers_to or 0, r.payload or "") for r in read_archives(spark, f"{scratch}/a").collect())
+    written = [(p or 0, payload_digest(h.encode()), 0 if h != "same" or p == 2 else 2, "" if h == "same" and p != 2 else h) for p, _, h in rows]
+    assert found == sorted(written)
+
+
+def test_more_payload_gives_more_archives(spark, scratch):
+    import glob
+
+    pages = _pages(spark, [(k, "u", f"<p>{k}</p>" + "text " * 200) for k in range(400)])
+    write_archives(pages, f"{scratch}/a", archive_bytes=20_000)
+    archives = [open(f, "rb").read() for f in glob.glob(f"{scratch}/a/part-*")]
+    full = [a for a in archives if a]
+    assert len(full) >= 20 and all(a[:4] == DICTIONARY_FRAME.to_bytes(4, "little") for a in full)
+    assert read_archives(spark, f"{scratch}/a").count() == 400
