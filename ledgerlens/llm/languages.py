@@ -169,20 +169,21 @@ def word_uses(labelled: DataFrame) -> DataFrame:
 
 
 def fit_languages(
-    labelled: DataFrame, vocabulary: str, max_documents: int = 20_000, rounds: int = 4, smoothing: float = 0.02,
+    labelled: DataFrame, vocabulary: str, max_documents: int = 10_000, rounds: int = 3, smoothing: float = 0.02,
     id_column: str = "doc_id", text_column: str = "text", language_column: str = "lang",
 ) -> LanguageModel:
     """Learn the pieces' probabilities from labelled documents; rows with a null language are left out.
 
     At most ``max_documents`` rows are used, those with the smallest hashes of
-    their ids.  ``smoothing`` is added to every piece's count, so that no piece
+    their ids; those without an id aren't used.  ``smoothing`` is added to every piece's count, so that no piece
     rules a language out.  Without labelled rows the model has no languages.
     """
     spark = labelled.sparkSession
     require_checkpoint_dir(spark)
     rows = labelled.filter(F.col(language_column).isNotNull()).select(
         F.col(id_column).alias("doc_id"), F.col(text_column).cast("string").alias("text"), F.col(language_column).cast("string").alias("lang"))
-    sample = hashed_sample(rows, "doc_id", max_documents).checkpoint()
+    chosen = hashed_sample(rows.select("doc_id"), "doc_id", max_documents).distinct()
+    sample = rows.join(F.broadcast(chosen), "doc_id", "left_semi").checkpoint()  # max_documents ids at most
     documents = {r["lang"]: r["count"] for r in sample.groupBy("lang").count().collect()}  # max_documents rows at most
     languages = tuple(sorted(documents))
     count = _pieces(vocabulary)[1]
