@@ -93,9 +93,9 @@ def anomaly_order() -> list[Column]:
     ]
 
 
-def anomalies_ranked(classified: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Anomalies with a global rank 1, 2, ... by |difference| descending."""
-    return global_row_number(anomaly_filter(classified, rules), anomaly_order(), "rank")
+def anomalies_ranked(classified: DataFrame, rules: Rules = DEFAULT_RULES, within: tuple[str, ...] = ()) -> DataFrame:
+    """Anomalies with a rank 1, 2, ... by |difference| descending, over all rows or within each value of some columns."""
+    return global_row_number(anomaly_filter(classified, rules), anomaly_order(), "rank", within)
 
 
 def top_anomalies(classified: DataFrame, k: int = 10, rules: Rules = DEFAULT_RULES) -> DataFrame:

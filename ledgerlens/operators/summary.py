@@ -55,19 +55,20 @@ def run_figures(classified: DataFrame, orphans: DataFrame, rules: Rules = DEFAUL
     return figures_of_stack(_stack(classified, orphans), rules)
 
 
-def stacked_rows(stacked: DataFrame) -> DataFrame:
+def stacked_rows(stacked: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """A joined, classified frame with ``kind`` in the shape ``figures_of_stack`` reads."""
     is_row = F.col("kind") == ROW
     return stacked.select(
-        "kind", "classification", F.when(is_row, F.col("difference")).alias("difference"), "platform",
+        *by, "kind", "classification", F.when(is_row, F.col("difference")).alias("difference"), "platform",
         "source_rank", "order_id", "total", "order_pos", "ledger_pos",
         F.when(~is_row, F.col("settlement_amount")).alias("orphan_amount"))
 
 
-def figures_of_stack(stacked: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def figures_of_stack(stacked: DataFrame, rules: Rules = DEFAULT_RULES, by: tuple[str, ...] = ()) -> DataFrame:
+    """The figures of one run, or one row of them for each value of the ``by`` columns."""
     is_row = F.col("kind") == ROW
     zero = F.lit(0).cast(MONEY)
-    agg = stacked.agg(
+    agg = stacked.groupBy(*by).agg(
         F.count_if(is_row).alias("total"),
         F.count_if(_is(MATCHED)).alias("matched"),
         F.count_if(_is(FEE)).alias("fee"),
@@ -86,6 +87,7 @@ def figures_of_stack(stacked: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFr
     )
     c = F.col
     out = agg.select(
+        *by,
         *(c(n).cast("bigint").alias(n) for n in ("total", "matched", "fee", "review", "missing", "anomalies")),
         c("max_difference").cast(MONEY).alias("max_difference"),
         c("min_difference").cast(MONEY).alias("min_difference"),

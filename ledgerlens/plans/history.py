@@ -11,11 +11,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.text import utc_day
-from ledgerlens.config import CLASSES, DEFAULT_RULES, FEE, MATCHED, MISSING, REVIEW, Rules
-from ledgerlens.operators.classify import classify, is_anomaly, with_difference
-from ledgerlens.operators.match import load_settlements, match_orders, paired_rows
+from ledgerlens.config import CLASSES, DEFAULT_RULES, FEE, LEDGER_COLUMNS, MATCHED, MISSING, REVIEW, Rules
+from ledgerlens.operators.classify import classify, is_anomaly, with_difference, with_subtag
+from ledgerlens.operators.match import ORPHAN, ROW, load_settlements, match_orders, paired_rows, reconcile_join
 from ledgerlens.operators.normalize import normalize_by_mapping, union_all
 from ledgerlens.plans.run import Run, reconcile
+from ledgerlens.sources.paths import require_checkpoint_dir
 from ledgerlens.sources.tables import RawInputs, loaded_by
 
 
@@ -75,14 +76,15 @@ def class_changes(inputs: RawInputs, a, b, rules: Rules = DEFAULT_RULES) -> Data
 COUNTERS = ("total", MATCHED, FEE, REVIEW, MISSING, "anomalies", "orphan_count")
 
 
-def _order_versions(lines: DataFrame) -> DataFrame:
+def _order_versions(lines: DataFrame, day: Column | None = None) -> DataFrame:
     """Per order, each day its first line (lowest src_row among lines loaded so far) changes.
 
     Lines are first reduced to one row per (order, load day); the running
     minimum then runs over at most one row per day an order received lines,
-    and days that leave the first line as it was give no version.
+    and days that leave the first line as it was give no version.  Another
+    period than the day, such as the number of the month, can be given.
     """
-    day = utc_day("loaded_at")
+    day = utc_day("loaded_at") if day is None else day
     per_day = lines.groupBy("source_rank", "platform", "order_id", day.alias("day")).agg(
         F.min("src_row").alias("_pos"), F.min_by("total", "src_row").alias("_total"),
         F.min_by("platform_fee", "src_row").alias("_fee"),
@@ -178,3 +180,48 @@ def daily_counts(inputs: RawInputs, rules: Rules = DEFAULT_RULES) -> DataFrame:
     joined = calendar.join(deltas, calendar["run_date"] == deltas["day"], "left")
     return joined.select(
         "run_date", *(F.sum(F.coalesce(F.col(k), F.lit(0))).over(w).cast("bigint").alias(k) for k in COUNTERS))
+
+
+def _month_number(time: str) -> Column:
+    """Months since year 0 at a moment, in UTC."""
+    day = utc_day(time)
+    return 12 * F.year(day) + F.month(day) - 1
+
+
+def month_end_rows(inputs: RawInputs, last_month: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The rows of the runs at the end of every month up to ``last_month`` (YYYYMM), from one join of orders and ledger.
+
+    ``run_id`` is the month, ``kind`` tells classified rows from orphan
+    payments as in ``Run.stacked``.  As in ``daily_counts``, a row holds from
+    one month to another: a payment of an order while both have landed and the
+    order keeps its amounts, an unpaid order until its first payment, an orphan
+    until an order with its id.  Only then is it copied to each of its months,
+    so the joined rows that are stored don't grow with their number.  Rows
+    without a load time belong to no month.
+    """
+    inputs = inputs.where(F.col("loaded_at").isNotNull())
+    by_id = Window.partitionBy("order_id").orderBy("v_start", "source_rank")  # one row per version of an order
+    versions = _order_versions(normalize_by_mapping(inputs.exports), _month_number("loaded_at")).withColumn(
+        "opens_id", F.row_number().over(by_id) == 1)
+    ledger = load_settlements(inputs.ledger).withColumn("paid_in", _month_number("ledger_loaded_at"))
+    require_checkpoint_dir(ledger.sparkSession)
+    joined = reconcile_join(versions, ledger).checkpoint()
+
+    rows, settled = joined.where(F.col("kind") == ROW), F.col("has_settlement")
+    order = ["source_rank", "platform", "order_id", "order_pos", "total", "platform_fee", "v_start", "v_end"]
+    paid = rows.where(settled).withColumns({"start": _later(F.col("v_start"), F.col("paid_in")), "end": F.col("v_end")})
+    unpaid = rows.groupBy(*order).agg(F.min("paid_in").alias("paid_in")).withColumns({
+        "start": F.col("v_start"), "end": _earlier(F.col("v_end"), F.col("paid_in")), "has_settlement": F.lit(False)})
+    classified = paid.drop("kind").unionByName(unpaid, allowMissingColumns=True)
+    classified = with_subtag(classify(with_difference(classified), rules), rules).withColumn("kind", F.lit(ROW))
+
+    payment = [*LEDGER_COLUMNS, "ledger_pos", F.col("paid_in").alias("start")]
+    never = joined.where(F.col("kind") == ORPHAN).select(*payment, F.lit(None).cast("int").alias("end"))
+    at_first = rows.where(settled & F.col("opens_id")).select(*payment, F.col("v_start").alias("end"))
+    orphans = never.unionByName(at_first).withColumn("kind", F.lit(ORPHAN))
+
+    held = classified.unionByName(orphans, allowMissingColumns=True).where(F.col("end").isNull() | (F.col("start") < F.col("end")))
+    after_last = 12 * int(last_month[:4]) + int(last_month[4:])
+    months = held.withColumn("_month", F.explode(F.sequence("start", F.coalesce("end", F.lit(after_last)) - 1)))
+    year, month = F.floor(F.col("_month") / 12), F.col("_month") % 12 + 1
+    return months.withColumn("run_id", F.format_string("%04d%02d", year, month)).drop("_month", "start", "end", "v_start", "v_end", "paid_in", "opens_id")

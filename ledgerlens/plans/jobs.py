@@ -403,8 +403,8 @@ def monthly_close(spark: SparkSession, folder: str, output_root: str | None = No
     root = output_root or f"{state_folder(spark, 'monthly_close', folder)}"
     inputs = ingest(spark, folder)
     months = history.months(inputs)
-    for month, end in months:
-        output.write_run(reconcile(inputs.where(F.col("loaded_at") < F.lit(end).cast("timestamp"))), root, month)
+    if months:
+        output.write_runs(history.month_end_rows(inputs, months[-1][0]), root)
     return output.written_runs(spark, root, [month for month, _ in months])  # not those of an earlier, longer history
 
 

@@ -2,12 +2,18 @@
 
 import datetime as dt
 
+from collections import Counter
+
 from pyspark.sql import functions as F
 
+from ledgerlens.config import LEDGER_COLUMNS, SUBTAG_COLUMNS
 from ledgerlens.operators.summary import class_counts
-from ledgerlens.plans import history, jobs
+from ledgerlens.plans import history, jobs, output
+from ledgerlens.plans.run import reconcile
 from ledgerlens.sources.tables import ingest
 
+from tests.builders import amz, inputs, pay, shop
+
 
 def test_cutoff_after_last_load_equals_full_run(spark, small):
     ins = ingest(spark, small)
@@ -28,7 +34,6 @@ def test_backfill_days_equal_replayed_runs(spark, small):
         run = history.as_of(ins, end)
         # rows loaded exactly at midnight of D + 1 belong to the next day
         ins_d = ins.where(F.col("loaded_at") < F.lit(end).cast("timestamp"))
-        from ledgerlens.plans.run import reconcile
         run = reconcile(ins_d)
         want = class_counts(run.classified).first()
         got = daily[d]
@@ -42,3 +47,59 @@ def test_class_changes_are_real_changes(spark, small):
     for r in rows:
         assert sorted(r.classes_a) == list(r.classes_a) and sorted(r.classes_b) == list(r.classes_b)
         assert list(r.classes_a) != list(r.classes_b)
+
+
+def _rows(df, columns):
+    return Counter(tuple(r) for r in df.select(*columns).collect())
+
+
+def _assert_months_equal_their_runs(ins):
+    months = history.months(ins)
+    rows = history.month_end_rows(ins, months[-1][0]).checkpoint()
+    for month, end in months:
+        run = reconcile(ins.where(F.col("loaded_at") < F.lit(end).cast("timestamp")))
+        of_month = rows.where(F.col("run_id") == month)
+        place = ("source_rank", "order_pos", "ledger_pos")
+        assert _rows(of_month.where("kind = 'row'"), (*SUBTAG_COLUMNS, *place)) == _rows(run.classified, (*SUBTAG_COLUMNS, *place))
+        assert _rows(of_month.where("kind = 'orphan'"), LEDGER_COLUMNS) == _rows(run.orphans, LEDGER_COLUMNS)
+    return months
+
+
+def test_month_ends_equal_runs_of_their_own(spark):
+    at = lambda month, day=5: dt.datetime(2026, month, day)
+    ins = inputs(
+        spark,
+        # an earlier line of #1 lands in March, #both is on two platforms, and a line without an id comes in April
+        shopify=[shop("#1", "10.00", "0", 5, loaded=at(1)), shop("#1", "12.00", "0", 2, loaded=at(3)), shop("#late", "7.00", "0", 6, loaded=at(4)),
+                 shop("#both", "20.00", "1.00", 7, loaded=at(2)), shop(None, "3.00", "0", 8, loaded=at(4)), shop("#never", "9.00", "0", 9, loaded=None)],
+        amazon=[amz("#both", "30.00", "1.00", 0, loaded=at(4))],
+        # repeated rows, payments before their order, after it and without one, and nothing at all in May
+        ledger=[pay("P1", "#1", "10.00", "0", 0, at(2)), pay("P1", "#1", "10.00", "0", 0, at(2)), pay("P2", "#late", "7.00", "0", 1, at(1)),
+                pay("P3", "#both", "19.00", "0", 2, at(1)), pay("P3", "#both", "19.00", "0", 2, at(1)), pay("P4", None, "-5.00", "0", 3, at(2)),
+                pay("P5", "#none", "1.00", "0", 4, at(3)), pay("P6", "#1", "2.00", "0", 5, at(6))])
+    assert len(_assert_months_equal_their_runs(ins)) == 6
+
+
+def test_months_of_the_small_tables(spark, small):
+    ins = ingest(spark, small)
+    days = (F.col("loaded_at") >= "2026-02-20") & (F.col("loaded_at") < "2026-05-10")
+    assert len(_assert_months_equal_their_runs(ins.where(days))) == 4
+
+
+def test_runs_written_together_equal_one_written_alone(spark, scratch):
+    january, february = dt.datetime(2026, 1, 5), dt.datetime(2026, 2, 5)
+    ins = inputs(spark, shopify=[shop("#1", "10.00", "0", 0, loaded=january), shop("#2", "90.00", "0", 1, loaded=february)],
+                 ledger=[pay("P1", "#1", "4.00", "0", 0, february), pay("P2", "#3", "5.00", "0", 1, january)])
+    output.write_runs(history.month_end_rows(ins, "202602"), f"{scratch}/together")
+    output.write_run(reconcile(ins), f"{scratch}/alone", "202602")
+    for name in ("classified", "orphans", "anomalies"):
+        one = spark.read.parquet(f"{scratch}/alone/{name}/run_id=202602")
+        assert _rows(spark.read.parquet(f"{scratch}/together/{name}/run_id=202602"), one.columns) == _rows(one, one.columns)
+    texts = [spark.read.text(f"{scratch}/{root}/narrative/run_id=202602", wholetext=True).first() for root in ("together", "alone")]
+    assert texts[0] == texts[1]
+    done = [Counter((r.output, r.rows) for r in output.read_manifest(spark, f"{scratch}/{root}").where("run_id = '202602'").collect()) for root in ("together", "alone")]
+    assert done[0] == done[1]
+    # the orphan is gone when the run is written again without it
+    output.write_runs(history.month_end_rows(inputs(spark, shopify=[shop("#1", "10.00", "0", 0, loaded=february)]), "202602"), f"{scratch}/together")
+    assert spark.read.parquet(f"{scratch}/together/orphans/run_id=202602").count() == 0
+    assert spark.read.parquet(f"{scratch}/together/orphans/run_id=202601").count() == 1
