@@ -452,6 +452,6 @@ def reconcile_incremental(spark: SparkSession, folder: str, state_root: str | No
     """Bring the incremental state up to date with every landed batch, then return its current rows."""
     from ledgerlens.streaming.incremental import IncrementalReconciler
 
-    rec = IncrementalReconciler(spark, state_root or state_folder(spark, "incremental", folder))
+    rec = IncrementalReconciler(spark, state_root or state_folder(spark, "incremental_buckets", folder))
     rec.run_until_done(ingest(spark, folder))
     return rec.classified()

@@ -83,3 +83,35 @@ def test_months_between_the_first_and_the_last_load(spark):
                  ledger=[pay("P1", "#1", "1.00", "0", 0, dt.datetime(2026, 1, 2))])
     assert history.months(ins) == [("202511", "2025-12-01T00:00:00+00:00"), ("202512", "2026-01-01T00:00:00+00:00"),
                                    ("202601", "2026-02-01T00:00:00+00:00")]
+
+
+def test_merged_increments_keep_their_rows(spark, scratch):
+    lines = [shop(f"#{k % 5}", f"{10 + k}.00", "0.00", 20 - k, loaded=_at(1 + k)) for k in range(6)]
+    lines.append(shop(None, "5.00", "0.00", 30, loaded=_at(2)))
+    payments = [pay(f"P{k}", (f"#{k}", None)[k % 2], "10.00", "0", k, _at(2 + k)) for k in range(6)]
+    rec = IncrementalReconciler(spark, scratch, merge_after=2)
+    for day in range(2, 7):
+        now = inputs(spark, shopify=[x for x in lines if x[-1] < _at(day)], ledger=[x for x in payments if x[-1] < _at(day)])
+        assert rec.run(now)
+        assert _rows(rec.classified()) == _rows(reconcile(now).classified)
+        assert Counter(r.transaction_id for r in rec.orphans().collect()) == Counter(r.transaction_id for r in reconcile(now).orphans.collect())
+        assert len(rec.increments()) <= 3
+    assert not rec.run(now)  # batches of merged increments stay committed
+    assert f"{scratch}/result/inc=1" in rec.retired() and not any(f"inc={n}" in p.split("/") for p in rec.retired() for n in rec.increments())
+
+
+def test_an_increment_reads_only_the_buckets_it_touches(spark, scratch, monkeypatch):
+    many = [shop(f"#{k}", "10.00", "0.00", k, loaded=_at(1)) for k in range(300)]
+    rec = IncrementalReconciler(spark, scratch)
+    rec.run(inputs(spark, shopify=many, ledger=[pay("P0", "#0", "10.00", "0", 0, _at(1))]))
+    files, read = [], rec._read
+
+    def noted(name, increments, buckets=None):
+        rows = read(name, increments, buckets)
+        if name == "parts" and buckets is not None:
+            files.extend(r.f for r in rows.select(F.input_file_name().alias("f")).distinct().collect())
+        return rows
+
+    monkeypatch.setattr(rec, "_read", noted)
+    rec.run(inputs(spark, shopify=many, ledger=[pay("P0", "#0", "10.00", "0", 0, _at(1)), pay("P1", "#7", "10.00", "0", 1, _at(2))]))
+    assert len(files) == 1 and len(list(read("parts", [1]).select("bucket").distinct().collect())) > 50
