@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 import uuid
+from functools import lru_cache
+from secrets import token_bytes
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,9 +64,15 @@ def page_archives(spark: SparkSession, folder: str) -> DataFrame:
     return warc.archive_round_trip(read_table(spark, folder, "pages"), new_folder(spark, "archives"))
 
 
+@lru_cache(maxsize=1)
+def _drawn_key() -> bytes:
+    return token_bytes(32)
+
+
 def pseudonym_key() -> bytes:
-    """The key that PSEUDONYM_KEY holds; without it a fixed one, which links values but doesn't protect them."""
-    return os.environ.get("PSEUDONYM_KEY", "not a secret").encode()[:64]
+    """The key that PSEUDONYM_KEY holds; without it one drawn for this process, so that values are linked within it only."""
+    given = os.environ.get("PSEUDONYM_KEY")
+    return given.encode()[:64] if given else _drawn_key()
 
 
 def pseudonymised_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,6 +14,7 @@ from collections.abc import Callable, Iterator
 from datetime import date
 from functools import lru_cache
 from hashlib import blake2b
+from ipaddress import IPv6Address
 from math import isqrt
 
 import pyarrow as pa
@@ -70,8 +71,10 @@ def _luhn(digits: str) -> int:
 
 
 def _email(found: str, key: bytes) -> str:
+    """The name, and each part of the host but its last one; addresses of one host stay together."""
     name, _, host = found.rpartition("@")
-    return f"{_permute_characters(name, key, 'email')}@{host}"
+    *parts, country = host.split(".")
+    return f"{_permute_characters(name, key, 'email')}@{'.'.join([*(_permute_characters(p, key, 'host') for p in parts), country])}"
 
 
 def _card(found: str, key: bytes) -> str | None:
@@ -108,6 +111,25 @@ def _address(found: str, key: bytes) -> str | None:
     return ".".join(reversed(out))
 
 
+def _long_address(found: str, key: bytes) -> str | None:
+    """An IPv6 address; each group keeps its count of digits."""
+    try:
+        IPv6Address(found)
+    except ValueError:
+        return None
+    groups = re.findall(r"[0-9A-Fa-f]+", found)
+    lows = [16 ** (len(g) - 1) if len(g) > 1 and g[0] != "0" else 0 for g in groups]
+    value, size = 0, 1
+    for g, low in zip(groups, lows):
+        many = 16 ** len(g) - low
+        value, size = value * many + int(g, 16) - low, size * many
+    value, out = permute(value, size, key, "address " + re.sub(r"\w", "f", found)), []
+    for g, low in zip(reversed(groups), reversed(lows)):
+        value, k = divmod(value, 16 ** len(g) - low)
+        out.append(f"{low + k:0{len(g)}{'X' if found.isupper() else 'x'}}")
+    return re.sub(r"[0-9A-Fa-f]+", lambda _: out.pop(), found)
+
+
 def _social(found: str, key: bytes) -> str | None:
     area, group, serial = map(int, found.split("-"))
     if area in (0, 666) or area >= 900 or not group or not serial:
@@ -118,9 +140,13 @@ def _social(found: str, key: bytes) -> str | None:
     return f"{area + 1 + (area >= 665):03d}-{group + 1:02d}-{serial + 1:04d}"
 
 
+#: Country codes of telephone numbers: those of one and two digits; all others have three.
+_COUNTRY_CODE = re.compile(r"\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})|")
+
+
 def _phone(found: str, key: bytes) -> str | None:
-    """Digits after a country code; the separators and the code stay."""
-    code = re.match(r"\+\d{1,3}(?=[ (.-])|\+\d|", found)[0]
+    """Digits after a country code; the separators and the code stay, so all spellings of a number stay linked."""
+    code = _COUNTRY_CODE.match(found)[0]
     digits = _digits(found[len(code) :])
     return code + _refill(found[len(code) :], _permute_characters(digits, key, "phone")) if 7 <= len(digits) <= 14 else None
 
@@ -144,7 +170,7 @@ def _date(found: str, key: bytes) -> str | None:
 
 
 _KINDS: dict[str, Callable[[str, bytes], str | None]] = {
-    "date": _date, "address": _address, "social": _social, "card": _card, "phone": _phone, "iban": _iban,
+    "date": _date, "address": _address, "long_address": _long_address, "social": _social, "card": _card, "phone": _phone, "iban": _iban,
 }
 
 
@@ -164,13 +190,14 @@ _SEARCHES = (
         iban=r"[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?",
     ), True),
     (_numbers(
-        r"(?<![\w.+-])", r"(?!\w|[.-]\d)",
+        r"(?<![\w.+-])", r"(?!(?!T\d\d:)\w|[.-]\d)",
         date=r"\d{4}-\d\d-\d\d|\d\d[./]\d\d[./]\d{4}",
         address=r"\d{1,3}(?:\.\d{1,3}){3}",
         social=r"\d{3}-\d\d-\d{4}",
         phone=r"\+\d[\d ().-]{6,18}\d|\(\d{3}\) ?\d{3}-\d{4}|\d{3}[-.]\d{3}[-.]\d{4}",
     ), True),
     (_numbers(r"(?<![\w.+-])", r"(?!\w|[.-]\d)", card=r"\d(?:[ -]?\d){12,18}"), False),
+    (_numbers(r"(?<![\w.:+-])", r"(?!\w|:\w)", long_address=r"[0-9A-Fa-f]{1,4}(?:::?[0-9A-Fa-f]{1,4}){2,7}|[0-9A-Fa-f]{4}::[0-9A-Fa-f]{1,4}"), False),
 )
 _EMAIL = re.compile(r"(?<![\w.+-])[\w.+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _DIGIT = re.compile("[0-9]")
@@ -232,7 +259,7 @@ def pseudonymise_documents(documents: DataFrame, key: bytes, text_column: str =
     """The documents with pseudonyms in their texts, and a column ``replaced`` of (kind, start, end) in code points.
 
     Replaced are e-mail addresses, card and account numbers that pass their
-    check, IPv4 addresses, telephone and social security numbers, and dates.
+    check, IPv4 and IPv6 addresses, telephone and social security numbers, and dates.
     Texts keep their length.  A null text stays null, with nothing replaced;
     other columns and repeated rows stay as they are.  A column that is
     already called ``replaced`` gives way.

@@ -42,10 +42,15 @@ BASE_RULES = (
     Rule("access", r"AKIA[A-Z0-9]+", 18),
     Rule("hex", r"[0-9a-f]{16,}"),  # a run of 16 or more; shorter runs never hold a match
 )
-#: Tokens with a fixed prefix and private keys.
+#: Tokens with a fixed prefix, signed web tokens, private keys, and passwords in addresses of databases and other services.
 MORE_RULES = (
-    Rule("github", r"gh[opsur]_[A-Za-z0-9]+", 40),
+    Rule("github", r"(gh[opsur]|github_pat)_[A-Za-z0-9_]+", 40),
     Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("slack", r"xox[abeoprs]-[A-Za-z0-9-]+", 20),
+    Rule("google", r"AIza[A-Za-z0-9_-]+", 39),
+    Rule("stripe", r"[prs]k_(live|test)_[A-Za-z0-9]+", 24),
+    Rule("web_token", r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+"),
+    Rule("url_password", r"""://[^\x00-\x20"'/:@]+:[^\x00-\x20"'/@]+@"""),
 )
 
 

@@ -1,9 +1,11 @@
 """Toxicity of documents by a weighted lexicon.
 
 Texts are folded first: letters of other scripts that look like Latin ones,
-and digits or signs put in a letter's place inside a word, become that letter.
+letters with accents or in other forms (full width, mathematical), and digits
+or signs put in a letter's place inside a word, become the plain letter.
 An Aho-Corasick automaton then finds all lexicon terms in one pass.  A term is
-the beginning of a word, so that it also finds inflected forms.  Terms inside
+the beginning of a word, so that it also finds inflected forms; one of up to
+three letters must be the whole word.  Terms inside
 an exception phrase do not count.  The weights of the others are summed and
 divided by the number of words, and a logistic curve over the logarithm of
 the result gives a score from 0 to 1.
@@ -19,6 +21,7 @@ from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from unicodedata import normalize
 
 import numpy as np
 import pyarrow as pa
@@ -34,17 +37,24 @@ _UNSEEN = str.maketrans(dict.fromkeys("­​‌‍⁠﻿"))
 _FOREIGN = re.compile("[­Ͱ-ԯᴢ​-‍⁠﻿]")
 #: Digits and signs used for letters.
 _SUBSTITUTES = dict(zip("013457@$!", "oieastasi"))
-#: One of them before a letter, after a letter or at the start of a word.
-_SUBSTITUTED = re.compile(r"[013457@$!](?=[a-z])(?<![^\sa-z].)")
+#: One or two of them before a letter, after a letter or at the start of a word.
+_SUBSTITUTED = re.compile(r"(?<![^\sa-z])[013457@$!]{1,2}(?=[a-z])")
+#: Accents as characters of their own.
+_ACCENTS = re.compile("[\u0300-\u036f]")
+#: Longest terms that must be whole words.
+SHORT = 3
 _WORDS = re.compile(r"[^\W\d_]+")
 
 
 def fold(text: str | None) -> str:
     """A text in lower case without disguised letters."""
-    text = (text or "").lower()
+    text = text or ""
+    if not text.isascii():
+        text = _ACCENTS.sub("", normalize("NFKD", text))
+    text = text.lower()
     if not text.isascii() and _FOREIGN.search(text):
         text = text.translate(_UNSEEN).translate(_LOOKALIKES)
-    return _SUBSTITUTED.sub(lambda m: _SUBSTITUTES[m[0]], text)
+    return _SUBSTITUTED.sub(lambda m: "".join(_SUBSTITUTES[c] for c in m[0]), text)
 
 
 @dataclass(frozen=True)
@@ -80,6 +90,8 @@ def lexicon_density(text: str | None, model: ToxicityModel) -> float:
         start, end = last + 1 - length, last + 1
         if text[start - 1 : start].isalpha():
             continue  # inside a word
+        if weight is not None and length <= SHORT and text[end : end + 1].isalpha():
+            continue  # a longer word
         if weight is not None:
             found.append((start, end, weight))
         elif not text[end : end + 1].isalpha():
@@ -125,18 +137,21 @@ def _near_copy_keys(text: str, keys: int) -> list[int]:
 
 
 def _beginnings(text: str, lengths: range) -> Counter[str]:
+    """Beginnings of words by their lengths, and short words as a whole."""
     words = Counter(_WORDS.findall(fold(text)))
     found: Counter[str] = Counter()
     for word, n in words.items():
+        if len(word) <= SHORT:
+            found[word] += n
         for k in lengths:
             if len(word) >= k:
                 found[word[:k]] += n
     return found
 
 
-def _harmless_phrases(text: str, starts: tuple[str, ...]) -> set[str]:
-    words = _WORDS.findall(fold(text))
-    return {f"{a} {b}" for a, b in zip(words, words[1:]) if a.startswith(starts)}
+def _harmless_phrases(text: str, terms: tuple[str, ...]) -> set[str]:
+    words, short, starts = _WORDS.findall(fold(text)), {t for t in terms if len(t) <= SHORT}, tuple(t for t in terms if len(t) > SHORT)
+    return {f"{a} {b}" for a, b in zip(words, words[1:]) if a in short or a.startswith(starts)}
 
 
 def _counted(rows: DataFrame, terms: Callable[[str], Counter[str] | set[str]]) -> DataFrame:
@@ -204,7 +219,7 @@ def fit_toxicity(
     if not totals[0] or not totals[1]:
         return ToxicityModel((), exceptions)
 
-    words = _counted(used, lambda text: _beginnings(text, range(4, 9))).filter("in_toxic >= 3").checkpoint()
+    words = _counted(used, lambda text: _beginnings(text, range(SHORT + 1, 9))).filter("in_toxic >= 3").checkpoint()
     uses = words.agg(F.sum("uses_toxic"), F.sum("uses_clean")).first()
     weight = F.log((F.col("uses_toxic") + 0.5) / (uses[0] or 1)) - F.log((F.col("uses_clean") + 0.5) / (uses[1] or 1))
     surprise = _surprise(F.col("in_toxic"), F.col("in_clean"), totals[1], totals[0])
@@ -212,11 +227,12 @@ def fit_toxicity(
     found = words.select("term", weight.alias("weight"), surprise.alias("surprise")).filter(f"weight > 1 and surprise > {needed}")
     weights: dict[str, float] = {}
     for r in found.orderBy(F.desc("surprise"), F.length("term").desc(), "term").limit(20 * max_terms).collect():
-        if len(weights) < max_terms and not any(r["term"].startswith(t) or t.startswith(r["term"]) for t in weights):
+        nested = len(r["term"]) > SHORT and any(len(t) > SHORT and (r["term"].startswith(t) or t.startswith(r["term"])) for t in weights)
+        if len(weights) < max_terms and not nested:
             weights[r["term"]] = r["weight"]
     if weights:
-        starts = tuple(weights)
-        harmless = _counted(used, lambda text: _harmless_phrases(text, starts)).filter("in_clean >= 3 and in_clean > 2 * in_toxic")
+        terms = tuple(weights)
+        harmless = _counted(used, lambda text: _harmless_phrases(text, terms)).filter("in_clean >= 3 and in_clean > 2 * in_toxic")
         exceptions += tuple(r["term"] for r in harmless.orderBy(F.desc("in_clean"), "term").limit(max_terms).collect())
     model = ToxicityModel(tuple(weights.items()), exceptions)
     scored = score_toxicity(used, model).join(used.select("doc_id", "toxic"), "doc_id")

@@ -12,7 +12,8 @@ from tests.llm.rows import documents, odd_texts
 KEY = b"key of the tests"
 # personal data, invented for the test; numbers in the published example formats
 PRIVATE = ["ada.lo99@mail.example.com", "4111 1111 1111 1111", "5500005555555559", "GB82 WEST 1234 5698 7654 32", "192.0.2.44",
-           "+1 (555) 010-4477", "(555) 010-4477", "078-05-1120", "1987-02-28", "28.02.1987", "02/28/1987"]
+           "+1 (555) 010-4477", "(555) 010-4477", "078-05-1120", "1987-02-28", "28.02.1987", "02/28/1987",
+           "2001:db8::8a2e:370:7334", "fe80::1"]
 
 
 @pytest.mark.parametrize("size", [1, 2, 10, 97, 1000])
@@ -26,7 +27,8 @@ def test_format_and_links(value):
     (_, a, b), (_, c, d) = places
     new = text[a:b]
     assert len(places) == 2 and new == text[c:d] != value and text == f"é {new}, and again {new}."
-    assert re.sub(r"[a-z]", "a", re.sub(r"\d", "9", new)).lower() == re.sub(r"[a-z]", "a", re.sub(r"\d", "9", value)).lower() or value[:2] == "GB"
+    form = lambda text: re.sub(r"[a-z]", "a", re.sub(r"[0-9a-f]" if "::" in text else r"\d", "9", text)).lower()
+    assert form(new) == form(value) or value[:2] == "GB"
     assert pseudonymise(new, KEY)[1]  # still passes the check of its kind
     assert pseudonymise(value, b"another key")[0] != new
 
@@ -49,6 +51,17 @@ def test_a_card_after_a_telephone_number():
     assert pseudonymise(f"{phone} {card}", KEY)[0] == f"{pseudonymise(phone, KEY)[0]} {pseudonymise(card, KEY)[0]}"
 
 
+def test_spellings_of_one_number_stay_linked():
+    spaced, plain = pseudonymise("+44 20 7946 0958", KEY)[0], pseudonymise("+442079460958", KEY)[0]
+    assert spaced.replace(" ", "") == plain != "+442079460958" and plain[:3] == "+44"
+
+
+def test_dates_before_a_time_and_hosts_of_addresses():
+    assert pseudonymise("1987-02-28T00:00Z", KEY)[0] == pseudonymise("1987-02-28", KEY)[0] + "T00:00Z"
+    hosts = {pseudonymise(f"{name}@ada-lovelace.example", KEY)[0].partition("@")[2] for name in ("a", "post")}
+    assert len(hosts) == 1 and hosts != {"ada-lovelace.example"} and hosts.pop().endswith(".example")
+
+
 def test_validity():
     card = re.sub(r"\D", "", pseudonymise("4111 1111 1111 1111", KEY)[0])
     assert _luhn(card) % 10 == 0 and card[0] == "4"
@@ -58,7 +71,7 @@ def test_validity():
     assert int("".join(str(int(c, 36)) for c in iban[4:] + iban[:4])) % 97 == 1
 
 
-@pytest.mark.parametrize("text", ["4111 1111 1111 1112", "1987-02-30", "300.1.2.3", "000-12-3456", "room 12", "v1.2.3.4.5", "a@b", "12345678", "x" * 100_000])
+@pytest.mark.parametrize("text", ["4111 1111 1111 1112", "1987-02-30", "300.1.2.3", "000-12-3456", "room 12", "v1.2.3.4.5", "a@b", "12345678", "12:30:45", "00:1b:44:11:3a:b7", "std::dec", "x" * 100_000])
 def test_other_texts_stay(text):
     assert pseudonymise(text, KEY) == (text, [])
 

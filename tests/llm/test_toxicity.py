@@ -1,6 +1,8 @@
 """Toxicity: disguised words are found, exceptions aren't, and a model learned from labels holds on unseen texts."""
 
+import math
 import random
+import re
 
 import pytest
 
@@ -22,6 +24,7 @@ def _text(draw, toxic):
 
 def test_folding():
     assert fold("N1TWIT n!twit nіtwіt ni​twit") == "nitwit nitwit nitwit nitwit"
+    assert fold("ｎｉｔｗｉｔ 𝐍𝐢𝐭𝐰𝐢𝐭 nítwìt n00b") == "nitwit nitwit nitwit noob"
     assert fold("pay $$$ 100 now$$$") == "pay $$$ 100 now$$$" and fold(None) == ""
 
 
@@ -31,6 +34,30 @@ def test_terms_and_exceptions():
     assert lexicon_density("nitwits", model) > 0 == lexicon_density("the nitwit cartoon", model) == lexicon_density("unnitwit", model)
 
 
+def test_short_terms_are_whole_words():
+    model = ToxicityModel((("oaf", 2.0), ("nitwit", 1.0)))
+    assert lexicon_density("An OAF!", model) > 0 == lexicon_density("oafish loaf", model)
+
+
+def test_lexicon_matching_equals_a_plain_search():
+    draw = random.Random(4)
+    model = ToxicityModel((("ab", 1.0), ("abca", 2.0), ("cabb", 4.0), ("c", 8.0)), ("abca b", "cabb abca"))
+    for _ in range(500):
+        text = "".join(draw.choices("abc ", k=draw.randint(1, 40)))
+        harmless = [m.span(1) for p in model.exceptions for m in re.finditer(rf"(?=\b({p})\b)", text)]
+        found = [(m.span(1), w) for t, w in model.weights for m in re.finditer(rf"(?=\b({t}){r'\b' if len(t) < 4 else ''})", text)]
+        total = sum(w for (a, b), w in found if not any(c <= a and b <= d for c, d in harmless))
+        assert lexicon_density(text, model) == pytest.approx(math.log1p(100 * total / (20 + len(text.split()))))
+
+
+def test_short_words_are_learned(spark):
+    draw = random.Random(5)
+    labels = [k % 4 == 0 for k in range(240)]
+    docs = documents(spark, [_text(draw, False) + " you oaf" * t for t in labels])
+    toxic = spark.createDataFrame([(k, int(t)) for k, t in enumerate(labels)], "doc_id bigint, toxic int")
+    assert "oaf" in dict(fit_toxicity(docs.join(toxic, "doc_id")).weights)
+
+
 def test_learned_model_on_unseen_texts(spark):
     draw = random.Random(2)
     labels = [k % 5 == 0 for k in range(400)]
