@@ -1,8 +1,9 @@
 """Toxicity of documents by a weighted lexicon.
 
 Texts are folded first: letters of other scripts that look like Latin ones,
-letters with accents or in other forms (full width, mathematical), and digits
-or signs put in a letter's place inside a word, become the plain letter.
+letters in other forms (full width, mathematical), and digits or signs put in
+a letter's place inside a word, become the plain letter.  Accents stay, since
+they tell words apart.
 An Aho-Corasick automaton then finds all lexicon terms in one pass.  A term is
 the beginning of a word, so that it also finds inflected forms; one of up to
 three letters must be the whole word.  Terms inside
@@ -39,8 +40,6 @@ _FOREIGN = re.compile("[­Ͱ-ԯᴢ​-‍⁠﻿]")
 _SUBSTITUTES = dict(zip("013457@$!", "oieastasi"))
 #: One or two of them before a letter, after a letter or at the start of a word.
 _SUBSTITUTED = re.compile(r"(?<![^\sa-z])[013457@$!]{1,2}(?=[a-z])")
-#: Accents as characters of their own.
-_ACCENTS = re.compile("[\u0300-\u036f]")
 #: Longest terms that must be whole words.
 SHORT = 3
 _WORDS = re.compile(r"[^\W\d_]+")
@@ -50,7 +49,7 @@ def fold(text: str | None) -> str:
     """A text in lower case without disguised letters."""
     text = text or ""
     if not text.isascii():
-        text = _ACCENTS.sub("", normalize("NFKD", text))
+        text = normalize("NFKC", text)
     text = text.lower()
     if not text.isascii() and _FOREIGN.search(text):
         text = text.translate(_UNSEEN).translate(_LOOKALIKES)

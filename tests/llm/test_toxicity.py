@@ -24,7 +24,7 @@ def _text(draw, toxic):
 
 def test_folding():
     assert fold("N1TWIT n!twit nіtwіt ni​twit") == "nitwit nitwit nitwit nitwit"
-    assert fold("ｎｉｔｗｉｔ 𝐍𝐢𝐭𝐰𝐢𝐭 nítwìt n00b") == "nitwit nitwit nitwit noob"
+    assert fold("ｎｉｔｗｉｔ 𝐍𝐢𝐭𝐰𝐢𝐭 n00b élan") == "nitwit nitwit noob élan"
     assert fold("pay $$$ 100 now$$$") == "pay $$$ 100 now$$$" and fold(None) == ""
 
 
