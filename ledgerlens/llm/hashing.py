@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm.components import connected_components
 from ledgerlens.llm.ranks import id_or_stand_in, without_stand_in
+from ledgerlens.llm.vectors import longest, matrix, padded
 from ledgerlens.sources.paths import require_checkpoint_dir
 
 
@@ -79,19 +80,15 @@ def groups(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
-def _matrix(column: pa.ChunkedArray) -> np.ndarray:
-    return column.combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
-
-
-def block_links(block: pa.Table, threshold: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Of the rows of one bucket: ids with links, how many copies they link to, and the smallest id they are joined to.
+def block_links(block: pa.Table, threshold: float) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Of the vectors of one bucket that have links: number, id, how many copies they link to, and the smallest id they are joined to.
 
     A pair that shares several buckets counts in the first of them only.
     """
     bucket, first_tile, second_tile = (block[c][0].as_py() for c in ("bucket", "first_tile", "second_tile"))
     order = np.argsort(block["id"].to_numpy(), kind="stable")
-    ids, copies, tile = (block[c].to_numpy()[order] for c in ("id", "copies", "tile"))
-    points, codes = _matrix(block["vector"])[order].astype(float), _matrix(block["buckets"])[order]
+    numbers, ids, copies, tile = (block[c].to_numpy()[order] for c in ("number", "id", "copies", "tile"))
+    points, codes = matrix(block["vector"])[order].astype(float), matrix(block["buckets"])[order]
     points /= np.linalg.norm(points, axis=1, keepdims=True)
     links, group = np.zeros(len(ids), np.int64), np.arange(len(ids))
     right = np.flatnonzero(tile == second_tile)
@@ -108,7 +105,7 @@ def block_links(block: pa.Table, threshold: float) -> tuple[np.ndarray, np.ndarr
                 if len(joined) > 1:
                     group[np.isin(group, joined)] = joined[0]
     found = np.flatnonzero((links > 0) | (group != np.arange(len(ids))))
-    return ids[found], links[found], ids[group[found]]
+    return numbers[found], ids[found], links[found], ids[group[found]]
 
 
 def near_duplicate_vectors(
@@ -121,7 +118,8 @@ def near_duplicate_vectors(
     linked.  n_links counts a vector's links, component_id is the smallest id
     reachable over links, its own included, and kept marks that one.  Vectors
     with a null label, and those that are null, empty, zero or not wholly
-    finite have no links.  Ids must be unique and vectors of one length.  A
+    finite have no links.  A vector shorter than others counts as if it ended in
+    zeros.  Rows that share an id have links of their own but one component.  A
     vector without an id has its links all the same; where no vector of a
     component has one, component_id is null and all are kept.
 
@@ -138,44 +136,45 @@ def near_duplicate_vectors(
         F.col(id_column).cast("bigint").alias("vec_id"), F.col(label_column).cast("string").alias("label"),
         F.when(usable, F.col(vector_column)).alias("vector"),
     )
+    rows = rows.withColumn("vector", padded(F.col("vector"), longest(rows, "vector")))
     classes = rows.filter("vector is not null").groupBy("label", "vector").agg(
         F.min("vec_id").alias("id"), F.count(F.lit(1)).alias("copies")
-    ).withColumn("id", id_or_stand_in(F.col("id"), "label", "vector"))
+    ).withColumn("id", id_or_stand_in(F.col("id"), "label", "vector")).withColumn("number", F.monotonically_increasing_id())
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                found = buckets(_matrix(pa.chunked_array([batch.column(1)])).astype(float), tables, hashes, probes)
+                found = buckets(matrix(batch.column(1)).astype(float), tables, hashes, probes)
                 lists = pa.ListArray.from_arrays(pa.array(np.arange(0, found.size + 1, found.shape[1]), pa.int32()), pa.array(found.ravel()))
-                yield pa.record_batch([*batch.columns, lists], names=["label", "vector", "id", "copies", "buckets"])
+                yield pa.record_batch([*batch.columns, lists], names=["label", "vector", "id", "copies", "number", "buckets"])
 
     kind = vectors.schema[vector_column].dataType.simpleString()
-    keyed = classes.mapInArrow(hashed, f"label string, vector {kind}, id bigint, copies bigint, buckets array<bigint>").checkpoint()
+    keyed = classes.mapInArrow(hashed, f"label string, vector {kind}, id bigint, copies bigint, number bigint, buckets array<bigint>").checkpoint()
     # only buckets with two vectors or more, and only then the vectors themselves
-    places = keyed.select("id", F.xxhash64("label").alias("label_key"), F.explode("buckets").alias("bucket"))
+    places = keyed.select("number", F.xxhash64("label").alias("label_key"), F.explode("buckets").alias("bucket"))
     sizes = places.groupBy("label_key", "bucket").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
     tiles = F.ceil(F.col("n") / tile_rows).cast("int")
     placed = (
         places.join(sizes, ["label_key", "bucket"])
-        .withColumn("tile", F.pmod(F.xxhash64("id"), tiles).cast("int"))
+        .withColumn("tile", F.pmod(F.xxhash64("number"), tiles).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), tiles - 1)))
         .select(
-            "label_key", "bucket", F.least("tile", "other").alias("first_tile"), F.greatest("tile", "other").alias("second_tile"), "id", "tile"
+            "label_key", "bucket", F.least("tile", "other").alias("first_tile"), F.greatest("tile", "other").alias("second_tile"), "number", "tile"
         )
     )
     keys = ["label_key", "bucket", "first_tile", "second_tile"]
-    blocks = placed.join(keyed.select("id", "vector", "copies", "buckets"), "id").select(*keys, "id", "tile", "copies", "vector", "buckets")
+    blocks = placed.join(keyed.select("number", "id", "vector", "copies", "buckets"), "number").select(*keys, "number", "id", "tile", "copies", "vector", "buckets")
 
     def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in groups(batches, len(keys)):
-            ids, links, roots = block_links(block, threshold)
-            if len(ids):
-                yield pa.record_batch([pa.array(ids), pa.array(links), pa.array(roots)], names=["id", "links", "root"])
+            found = block_links(block, threshold)
+            if len(found[0]):
+                yield pa.record_batch([*map(pa.array, found)], names=["number", "id", "links", "root"])
 
-    found = blocks.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(linked, "id bigint, links bigint, root bigint").checkpoint()
+    found = blocks.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(linked, "number bigint, id bigint, links bigint, root bigint").checkpoint()
     components = connected_components(found.select(F.col("id").alias("a"), F.col("root").alias("b")))
-    links = found.groupBy("id").agg(F.sum("links").alias("links"))
-    known = keyed.select("label", "vector", "id", "copies").join(links, "id", "left").join(
+    links = found.groupBy("number").agg(F.sum("links").alias("links"))
+    known = keyed.select("label", "vector", "id", "copies", "number").join(links, "number", "left").join(
         components, F.col("id") == F.col("node"), "left"
     ).select("label", "vector", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"), F.coalesce("component", "id").alias("component"))
     component = F.coalesce(without_stand_in(F.col("component")), F.when(F.col("component").isNull(), F.col("vec_id")))

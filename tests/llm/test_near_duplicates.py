@@ -101,3 +101,9 @@ def test_vectors_without_an_id_keep_their_links(spark):
     found = near_duplicate_vectors(spark.createDataFrame(rows, "vec_id bigint, label string, embedding array<float>")).collect()
     assert sorted((r.vec_id or 0, r.n_links, r.component_id or 0, r.kept) for r in found) == [
         (0, 1, 0, True), (0, 1, 0, True), (0, 1, 5, False), (5, 1, 5, True), (7, 0, 7, True)]
+
+
+def test_vectors_that_share_an_id_or_differ_in_length(spark):
+    rows = [(1, "a", [1.0, 0.0, 0.0]), (1, "a", [0.0, 1.0, 0.0]), (2, "a", [1.0, 0.01]), (3, "a", [0.0, 1.0]), (4, "a", [0.0, 0.0, 1.0])]
+    found = near_duplicate_vectors(spark.createDataFrame(rows, "vec_id bigint, label string, embedding array<float>")).collect()
+    assert sorted(map(tuple, found)) == [(1, 1, 1, True), (1, 1, 1, True), (2, 1, 1, False), (3, 1, 1, False), (4, 0, 4, True)]

@@ -1,5 +1,7 @@
 """Exact top-k search against all inner products."""
 
+import logging
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -41,3 +43,22 @@ def test_vectors_without_an_id_are_candidates(spark):
     rows = [(0, [1.0, 0.0]), (10, [0.5, 0.0]), (None, [2.0, 0.0]), (3, [0.1, 0.0])]
     found = top_k(spark.createDataFrame(rows, "vec_id bigint, embedding array<float>"), F.col("vec_id") % 10 == 0, 2)
     assert sorted((r.query_id, r["rank"], r.vec_id) for r in found.collect()) == [(0, 1, None), (0, 2, 10), (10, 1, None), (10, 2, 0)]
+
+
+def test_rows_that_share_an_id_and_vectors_of_different_lengths(spark):
+    rows = [(0, [1.0, 0.0]), (0, [0.0, 1.0, 1.0]), (1, [2.0]), (3, [0.0, 3.0, 0.0])]
+    found = top_k(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>"), F.col("vec_id") % 10 == 0, 1)
+    assert sorted(map(tuple, found.collect())) == [(0, 1, 1, 2 * 256**2), (0, 1, 3, 3 * 256**2)]
+
+
+def test_queries_stop_before_rings_that_are_too_far(spark, caplog):
+    """Queries on vectors in groups meet less than half of all pairs, and find the same as a search of all."""
+    draw = np.random.default_rng(2)
+    centres = draw.normal(size=(12, 16)) * 2
+    vectors = (centres[draw.integers(0, 12, 1_200)] + draw.normal(size=(1_200, 16)) * 0.1).astype(np.float32).tolist()
+    rows = [(i, v, "x", "x") for i, v in enumerate(vectors)]
+    with caplog.at_level(logging.INFO, "ledgerlens.llm.nearest"):
+        found = top_k(spark.createDataFrame(rows, SCHEMA), F.col("vec_id") % 10 == 0, 5, pivots=12, rings=4)
+    assert sorted(map(tuple, found.collect())) == _brute(rows, 5)
+    compared, pairs = caplog.records[-1].args
+    assert pairs == 120 * 1_200 and 0 < compared < pairs / 2
