@@ -182,8 +182,9 @@ class Automaton:
         self.accepting = accepting[order]
         self.first_accepting = int(np.count_nonzero(accepting == 0))
         self.table = (place[table[order]] * 256).astype(np.int32).ravel()
-        #: Bytes after which the automaton is idle, whatever came before.
-        self.resets = (self.table.reshape(-1, 256) == 0).all(axis=0)
+        following = self.table.reshape(-1, 256)
+        #: For two bytes, the first times 256, whether the automaton is idle after them, whatever came before.
+        self.resets = np.concatenate([(following[np.unique(following[:, first]) // 256] == 0).all(axis=0) for first in range(256)])
 
     @staticmethod
     def _subsets(nfa: _Nfa, begin: int, ends: dict[int, int]) -> tuple[np.ndarray, np.ndarray]:
@@ -261,11 +262,11 @@ class Automaton:
     def scan(self, data: np.ndarray, text_starts: np.ndarray, lane: int = 1024) -> Iterator[tuple[int, int, int]]:
         """The spans of many texts that lie one after another in ``data``, all rules in one pass.
 
-        The bytes are cut into lanes at text starts and after bytes that reset
-        the automaton, and all lanes take a step at a time as arrays.  Lanes
+        The bytes are cut into lanes at text starts and after pairs of bytes that
+        reset the automaton, and all lanes take a step at a time as arrays.  Lanes
         without a place to cut for long are walked one by one.
         """
-        resets = np.flatnonzero(self.resets[data]) + 1
+        resets = np.flatnonzero(self.resets[data[:-1] * np.uint16(256) + data[1:]]) + 2
         every = np.searchsorted(resets, np.arange(lane, len(data), lane))
         starts = np.unique(np.concatenate([text_starts, resets[every[every < len(resets)]]]))
         starts = starts[starts < len(data)]

@@ -26,7 +26,10 @@ class Rule:
 
     Matches are leftmost and do not overlap others of their kind.  One whose
     ``group`` (0: the whole match) is shorter than ``at_least`` is dropped,
-    and the text it covers is not searched again.
+    and the text it covers is not searched again.  Rules with the same
+    ``found_by`` share that wider pattern in the automaton; each of their
+    matches must lie within one of its matches.  This keeps the automaton small,
+    since every pattern that can go on for long multiplies its states.
     """
 
     kind: str
@@ -34,6 +37,7 @@ class Rule:
     at_least: int = 1
     group: int = 0
     ignore_case: bool = False
+    found_by: str = ""
 
 
 #: Assigned credentials, cloud access keys and long hexadecimal strings.
@@ -42,22 +46,27 @@ BASE_RULES = (
     Rule("access", r"AKIA[A-Z0-9]+", 18),
     Rule("hex", r"[0-9a-f]{16,}"),  # a run of 16 or more; shorter runs never hold a match
 )
+#: How tokens with a fixed prefix and the names in addresses begin, and all that may follow.
+PREFIXED = r"""(gh[opsur]_|github_pat_|xox[abeoprs]-|AIza|[prs]k_(live|test)_|eyJ|://)[^\x00-\x20"'/]+"""
 #: Tokens with a fixed prefix, signed web tokens, private keys, and passwords in addresses of databases and other services.
 MORE_RULES = (
-    Rule("github", r"(gh[opsur]|github_pat)_[A-Za-z0-9_]+", 40),
+    Rule("github", r"(gh[opsur]|github_pat)_[A-Za-z0-9_]+", 40, found_by=PREFIXED),
     Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
-    Rule("slack", r"xox[abeoprs]-[A-Za-z0-9-]+", 20),
-    Rule("google", r"AIza[A-Za-z0-9_-]+", 39),
-    Rule("stripe", r"[prs]k_(live|test)_[A-Za-z0-9]+", 24),
-    Rule("web_token", r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+"),
-    Rule("url_password", r"""://[^\x00-\x20"'/:@]+:[^\x00-\x20"'/@]+@"""),
+    Rule("slack", r"xox[abeoprs]-[A-Za-z0-9-]+", 20, found_by=PREFIXED),
+    Rule("google", r"AIza[A-Za-z0-9_-]+", 39, found_by=PREFIXED),
+    Rule("stripe", r"[prs]k_(live|test)_[A-Za-z0-9]+", 24, found_by=PREFIXED),
+    Rule("web_token", r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+", found_by=PREFIXED),
+    Rule("url_password", r"""://[^\x00-\x20"'/:@]+:[^\x00-\x20"'/@]+@""", found_by=PREFIXED),
 )
 
 
 @lru_cache(maxsize=4)
-def _compiled(rules: tuple[Rule, ...]) -> tuple[Automaton, list[re.Pattern[bytes]]]:
+def _compiled(rules: tuple[Rule, ...]) -> tuple[Automaton, list[tuple[int, re.Pattern[bytes]]]]:
+    """The automaton, and for each rule the number of its pattern there and its exact pattern."""
+    searched = [(r.found_by or r.pattern, r.ignore_case) for r in rules]
+    patterns = list(dict.fromkeys(searched))
     exact = [re.compile(r.pattern.encode(), re.IGNORECASE if r.ignore_case else 0) for r in rules]
-    return Automaton([(r.pattern, r.ignore_case) for r in rules]), exact
+    return Automaton(patterns), [(patterns.index(p), e) for p, e in zip(searched, exact)]
 
 
 def find_in_bytes(data: np.ndarray, text_starts: np.ndarray, rules: tuple[Rule, ...]) -> Iterator[tuple[int, int, int]]:
@@ -66,8 +75,9 @@ def find_in_bytes(data: np.ndarray, text_starts: np.ndarray, rules: tuple[Rule,
     for start, end, accepted in automaton.scan(data, text_starts):
         span = data[start:end].tobytes()
         for k, rule in enumerate(rules):
-            if accepted >> k & 1:
-                for m in exact[k].finditer(span):
+            pattern, matches = exact[k]
+            if accepted >> pattern & 1:
+                for m in matches.finditer(span):
                     if m.end(rule.group) - m.start(rule.group) >= rule.at_least:
                         yield k, start + m.start(), start + m.end()
 
