@@ -11,12 +11,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.text import utc_day
-from ledgerlens.config import CLASSES, DEFAULT_RULES, FEE, LEDGER_COLUMNS, MATCHED, MISSING, REVIEW, Rules
-from ledgerlens.operators.classify import classify, is_anomaly, with_difference, with_subtag
+from ledgerlens.config import CLASSES, DEFAULT_RULES, FEE, LEDGER_COLUMNS, MATCHED, MISSING, REVIEW, SUBTAG_COLUMNS, Rules
+from ledgerlens.operators.classify import anomaly_filter, anomaly_order, classify, is_anomaly, with_difference, with_subtag
 from ledgerlens.operators.match import ORPHAN, ROW, load_settlements, match_orders, paired_rows, reconcile_join
 from ledgerlens.operators.normalize import normalize_by_mapping, union_all
 from ledgerlens.plans.run import Run, reconcile
-from ledgerlens.sources.paths import require_checkpoint_dir
+from ledgerlens.sources.paths import require_checkpoint_dir, stored
 from ledgerlens.sources.tables import RawInputs, loaded_by
 
 
@@ -90,6 +90,7 @@ def _order_versions(lines: DataFrame, day: Column | None = None) -> DataFrame:
         F.min_by("platform_fee", "src_row").alias("_fee"),
     ).withColumn("_first", F.struct(F.col("_pos").alias("src_row"), F.col("_total").alias("total"),
                                     F.col("_fee").alias("platform_fee")))
+    per_day = per_day.repartition("order_id")  # serves every window over an id or an order
     w = Window.partitionBy("platform", "order_id").orderBy("day")
     first = F.min("_first").over(w.rowsBetween(Window.unboundedPreceding, 0))
     running = per_day.select("source_rank", "platform", "order_id", "day", first.alias("_run"))
@@ -188,40 +189,101 @@ def _month_number(time: str) -> Column:
     return 12 * F.year(day) + F.month(day) - 1
 
 
-def month_end_rows(inputs: RawInputs, last_month: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The rows of the runs at the end of every month up to ``last_month`` (YYYYMM), from one join of orders and ledger.
+def _held_rows(inputs: RawInputs, rules: Rules) -> DataFrame:
+    """Classified rows and orphans, each once, with the months [start, end) at whose ends it holds (a null end: for ever).
 
-    ``run_id`` is the month, ``kind`` tells classified rows from orphan
-    payments as in ``Run.stacked``.  As in ``daily_counts``, a row holds from
-    one month to another: a payment of an order while both have landed and the
-    order keeps its amounts, an unpaid order until its first payment, an orphan
-    until an order with its id.  Only then is it copied to each of its months,
-    so the joined rows that are stored don't grow with their number.  Rows
-    without a load time belong to no month.
+    As in ``daily_counts``, a payment of an order holds while both have landed
+    and the order keeps its amounts, an unpaid order until its first payment,
+    an orphan until an order with its id.  Rows without a load time belong to
+    no month.
     """
     inputs = inputs.where(F.col("loaded_at").isNotNull())
     by_id = Window.partitionBy("order_id").orderBy("v_start", "source_rank")  # one row per version of an order
     versions = _order_versions(normalize_by_mapping(inputs.exports), _month_number("loaded_at")).withColumn(
         "opens_id", F.row_number().over(by_id) == 1)
-    ledger = load_settlements(inputs.ledger).withColumn("paid_in", _month_number("ledger_loaded_at"))
-    require_checkpoint_dir(ledger.sparkSession)
-    joined = reconcile_join(versions, ledger).checkpoint()
+    ledger = load_settlements(inputs.ledger).withColumn("paid_in", _month_number("ledger_loaded_at")).drop("ledger_loaded_at")
+    joined = stored(reconcile_join(versions, ledger), "month_ends")
 
     rows, settled = joined.where(F.col("kind") == ROW), F.col("has_settlement")
     order = ["source_rank", "platform", "order_id", "order_pos", "total", "platform_fee", "v_start", "v_end"]
     paid = rows.where(settled).withColumns({"start": _later(F.col("v_start"), F.col("paid_in")), "end": F.col("v_end")})
     unpaid = rows.groupBy(*order).agg(F.min("paid_in").alias("paid_in")).withColumns({
         "start": F.col("v_start"), "end": _earlier(F.col("v_end"), F.col("paid_in")), "has_settlement": F.lit(False)})
-    classified = paid.drop("kind").unionByName(unpaid, allowMissingColumns=True)
+    # most orders are paid in the month they land: their unpaid rows go before anything is worked out for them
+    classified = union_all([df.where(_holds()) for df in (paid.drop("kind", "opens_id"), _with_columns_of(paid.drop("kind", "opens_id"), unpaid))])
     classified = with_subtag(classify(with_difference(classified), rules), rules).withColumn("kind", F.lit(ROW))
 
     payment = [*LEDGER_COLUMNS, "ledger_pos", F.col("paid_in").alias("start")]
     never = joined.where(F.col("kind") == ORPHAN).select(*payment, F.lit(None).cast("int").alias("end"))
     at_first = rows.where(settled & F.col("opens_id")).select(*payment, F.col("v_start").alias("end"))
-    orphans = never.unionByName(at_first).withColumn("kind", F.lit(ORPHAN))
+    orphans = never.unionByName(at_first).where(_holds()).withColumn("kind", F.lit(ORPHAN))
+    held = classified.unionByName(orphans, allowMissingColumns=True)
+    return stored(held.drop("v_start", "v_end", "paid_in"), "month_ends")
+
+
+def _holds() -> Column:
+    return F.col("end").isNull() | (F.col("start") < F.col("end"))
+
+
+def _with_columns_of(like: DataFrame, df: DataFrame) -> DataFrame:
+    """The frame with the columns of another one, null where it has none."""
+    return df.select(*(F.col(f.name) if f.name in df.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in like.schema))
+
+
+def _month_numbers(held: DataFrame, last_month: str) -> range:
+    last = 12 * int(last_month[:4]) + int(last_month[4:]) - 1
+    first = held.agg(F.min("start")).first()[0]
+    return range(last if first is None else min(first, last), last + 1)
+
+
+def _at_end_of(held: DataFrame, month: int) -> DataFrame:
+    return held.where((F.col("start") <= month) & (F.col("end").isNull() | (F.col("end") > month)))
+
+
+def _run_id(month: int) -> Column:
+    return F.lit(f"{month // 12:04d}{month % 12 + 1:02d}")
+
+
+def _month_rows(held: DataFrame, months: range) -> DataFrame:
+    return union_all([_at_end_of(held, m).drop("start", "end").withColumn("run_id", _run_id(m)) for m in months])
+
+
+def _month_anomalies(held: DataFrame, months: range, rules: Rules) -> DataFrame:
+    """The anomalies at the end of every month with their rank in it.
+
+    All of them are sorted once.  A month's anomalies keep that order, so
+    their ranks follow from their places in each sorted part and from how many
+    the parts before it have in that month.
+    """
+    require_checkpoint_dir(held.sparkSession)
+    order = anomaly_order()
+    kept = anomaly_filter(held.where(F.col("kind") == ROW), rules).select(*SUBTAG_COLUMNS, "start", "end")
+    # a checkpoint keeps the rows in their order
+    fixed = kept.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_part", F.spark_partition_id()).checkpoint()
+    parts = fixed.groupBy("_part").agg(*(F.count_if(
+        (F.col("start") <= m) & (F.col("end").isNull() | (F.col("end") > m))).alias(f"_{m}") for m in months))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)  # one row per sorted part
+    offsets = parts.select("_part", *(F.coalesce(F.sum(f"_{m}").over(before), F.lit(0)).alias(f"_{m}") for m in months)).checkpoint()
+    place = F.monotonically_increasing_id().bitwiseAND(F.lit(2**33 - 1))  # the lower 33 bits count the rows of a partition
+    return union_all([
+        _at_end_of(fixed, m).withColumn("_place", place).join(F.broadcast(offsets.select("_part", F.col(f"_{m}").alias("_before"))), "_part")
+        .select(_run_id(m).alias("run_id"), (F.col("_before") + F.col("_place") + 1).alias("rank"), *SUBTAG_COLUMNS) for m in months])
+
+
+def month_end_rows(inputs: RawInputs, last_month: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The rows of the runs at the end of every month up to ``last_month`` (YYYYMM), from one join of orders and ledger.
+
+    ``run_id`` is the month, ``kind`` tells classified rows from orphan
+    payments as in ``Run.stacked``.  Each row is stored once, with the months
+    at whose ends it holds, and read again for each of them, so what is stored
+    and shuffled doesn't grow with their number.
+    """
+    held = _held_rows(inputs, rules)
+    return _month_rows(held, _month_numbers(held, last_month))
+
 
-    held = classified.unionByName(orphans, allowMissingColumns=True).where(F.col("end").isNull() | (F.col("start") < F.col("end")))
-    after_last = 12 * int(last_month[:4]) + int(last_month[4:])
-    months = held.withColumn("_month", F.explode(F.sequence("start", F.coalesce("end", F.lit(after_last)) - 1)))
-    year, month = F.floor(F.col("_month") / 12), F.col("_month") % 12 + 1
-    return months.withColumn("run_id", F.format_string("%04d%02d", year, month)).drop("_month", "start", "end", "v_start", "v_end", "paid_in", "opens_id")
+def month_ends(inputs: RawInputs, last_month: str, rules: Rules = DEFAULT_RULES) -> tuple[DataFrame, DataFrame]:
+    """``month_end_rows``, and the ranked anomalies among them from one sort for all months."""
+    held = _held_rows(inputs, rules)
+    months = _month_numbers(held, last_month)
+    return _month_rows(held, months), _month_anomalies(held, months, rules)

@@ -103,3 +103,22 @@ def test_runs_written_together_equal_one_written_alone(spark, scratch):
     output.write_runs(history.month_end_rows(inputs(spark, shopify=[shop("#1", "10.00", "0", 0, loaded=february)]), "202602"), f"{scratch}/together")
     assert spark.read.parquet(f"{scratch}/together/orphans/run_id=202602").count() == 0
     assert spark.read.parquet(f"{scratch}/together/orphans/run_id=202601").count() == 1
+
+
+def test_rows_of_month_ends_are_read_for_each_month_without_a_shuffle(spark, capsys):
+    at = lambda month: dt.datetime(2026, month, 5)
+    ins = inputs(spark, shopify=[shop("#1", "10.00", "0", 0, loaded=at(1)), shop("#2", "90.00", "0", 1, loaded=at(2))],
+                 ledger=[pay("P1", "#1", "4.00", "0", 0, at(3))])
+    history.month_end_rows(ins, "202603").explain()
+    assert "Exchange" not in capsys.readouterr().out
+
+
+def test_anomalies_of_month_ends_are_ranked_as_in_runs_of_their_own(spark):
+    at = lambda month: dt.datetime(2026, month, 5)
+    gaps = [((7 * n) % 40 + 3, n % 3 + 1) for n in range(40)]  # some are paid later, so they leave the ranking
+    ins = inputs(spark, shopify=[shop(f"#{n}", f"{gap}.00", "0", n, loaded=at(month)) for n, (gap, month) in enumerate(gaps)],
+                 ledger=[pay(f"P{n}", f"#{n}", f"{gaps[n][0]}.00", "0", n, at(3)) for n in range(0, 40, 4)])
+    _, anomalies = history.month_ends(ins, "202603")
+    for month, end in history.months(ins):
+        alone = reconcile(ins.where(F.col("loaded_at") < F.lit(end).cast("timestamp"))).ranked_anomalies()
+        assert _rows(anomalies.where(F.col("run_id") == month), ("rank", *SUBTAG_COLUMNS)) == _rows(alone, ("rank", *SUBTAG_COLUMNS))
