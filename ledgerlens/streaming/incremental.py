@@ -42,7 +42,7 @@ from pyspark.sql import functions as F
 from ledgerlens.config import DEFAULT_RULES, LEDGER, LEDGER_COLUMNS, SUBTAG_COLUMNS, Rules
 from ledgerlens.functions.text import utc_day
 from ledgerlens.operators.classify import classify, with_difference, with_subtag
-from ledgerlens.operators.match import load_settlements, match_orders, orphan_settlements
+from ledgerlens.operators.match import ORPHAN, ROW, load_settlements, reconcile_join
 from ledgerlens.operators.normalize import normalize_by_mapping, union_all
 from ledgerlens.sources.paths import finished_folders
 from ledgerlens.sources.tables import RawInputs
@@ -59,7 +59,7 @@ _LEDGER_ROW = (
 )
 #: The tables of an increment; each also has its ``inc`` and, but for the lists of batches, its ``bucket``.
 _SCHEMAS = {
-    "parts": f"platform string, order_id string, {_AMOUNTS}, {_ORDER_PLACE}, currency string",
+    "parts": f"platform string, order_id string, {_AMOUNTS}, {_ORDER_PLACE}",
     "ledger": f"{_LEDGER_ROW}, ledger_loaded_at timestamp",
     "touched": "order_id string, recomputed boolean",
     "result": (
@@ -80,7 +80,7 @@ def _first_parts(parts: DataFrame, position: str = "order_pos") -> DataFrame:
     """One row per order: the amounts at its first position, over lines or over what was taken from them before."""
     return parts.groupBy("source_rank", "platform", "order_id").agg(
         F.min_by("total", position).alias("total"), F.min_by("platform_fee", position).alias("platform_fee"),
-        F.min(position).alias("order_pos"), F.min_by("currency", position).alias("currency"))
+        F.min(position).alias("order_pos"))
 
 
 @dataclass
@@ -106,7 +106,7 @@ class IncrementalReconciler:
     def retired(self) -> list[str]:
         """Folders that readers starting now no longer need, since a merge took over their rows."""
         merges = self._written("merges")
-        return [self._path(name, n) for name in (*_SCHEMAS, "reading", "commits", "merges")
+        return [self._path(name, n) for name in (*_SCHEMAS, "reading", "joined", "commits", "merges")
                 for n in (self._written(name) if merges else ()) if n < merges[-1]]
 
     def _read(self, name: str, increments: list[int], buckets: list[int] | None = None) -> DataFrame:
@@ -177,16 +177,22 @@ class IncrementalReconciler:
         if stop_after_step == 2:
             return True
 
-        touched = self._read("touched", [inc])
-        buckets = [r["bucket"] for r in touched.select("bucket").distinct().collect()]  # BUCKETS at most
-        all_parts, all_ledger = self._read("parts", [*done, inc], buckets), self._read("ledger", [*done, inc], buckets)
-        orders = _first_parts(all_parts.join(touched, _same_id(all_parts, touched), "left_semi"))
-        if append_blank:
-            all_ledger = all_ledger.where(~blank | (F.col("inc") == inc))
-        ledger = all_ledger.join(touched, _same_id(all_ledger, touched), "left_semi")
-        rows = with_subtag(classify(with_difference(match_orders(orders, ledger)), self.rules), self.rules)
-        self._write(rows, "result", inc)
-        self._write(orphan_settlements(orders, ledger), "orphans", inc)
+        if done:
+            touched = self._read("touched", [inc])
+            buckets = [r["bucket"] for r in touched.select("bucket").distinct().collect()]  # BUCKETS at most
+            all_parts, all_ledger = self._read("parts", [*done, inc], buckets), self._read("ledger", [*done, inc], buckets)
+            orders = _first_parts(all_parts.join(touched, _same_id(all_parts, touched), "left_semi"))
+            if append_blank:
+                all_ledger = all_ledger.where(~blank | (F.col("inc") == inc))
+            ledger = all_ledger.join(touched, _same_id(all_ledger, touched), "left_semi")
+        else:  # the first increment touches every id there is, and has each order once
+            orders, ledger = new_parts, new_ledger
+        joined = reconcile_join(orders.drop("inc", "bucket"), ledger.drop("inc", "bucket", "ledger_loaded_at"))
+        joined.write.mode("overwrite").option("compression", "zstd").parquet(self._path("joined", inc))  # both results come from one join
+        joined = self.spark.read.schema(joined.schema).parquet(self._path("joined", inc))
+        rows = joined.where(F.col("kind") == ROW)
+        self._write(with_subtag(classify(with_difference(rows), self.rules), self.rules), "result", inc)
+        self._write(joined.where(F.col("kind") == ORPHAN), "orphans", inc)
         if stop_after_step == 3:
             return True
 
@@ -210,6 +216,8 @@ class IncrementalReconciler:
     def _latest(self, name: str, increments: list[int]) -> DataFrame:
         """Rows that no later increment has recomputed."""
         df = self._read(name, increments)
+        if len(increments) < 2:
+            return df
         latest = self._read("touched", increments).where("recomputed").groupBy("order_id").agg(F.max("inc").alias("since"))
         return df.join(latest, _same_id(df, latest) & (df["inc"] < latest["since"]), "left_anti")
 

@@ -115,3 +115,14 @@ def test_an_increment_reads_only_the_buckets_it_touches(spark, scratch, monkeypa
     monkeypatch.setattr(rec, "_read", noted)
     rec.run(inputs(spark, shopify=many, ledger=[pay("P0", "#0", "10.00", "0", 0, _at(1)), pay("P1", "#7", "10.00", "0", 1, _at(2))]))
     assert len(files) == 1 and len(list(read("parts", [1]).select("bucket").distinct().collect())) > 50
+
+
+def test_a_single_increment_is_read_without_a_join(spark, scratch, capsys):
+    loaded = dt.datetime(2026, 1, 5)
+    rec = IncrementalReconciler(spark, scratch)
+    rec.run(inputs(spark, shopify=[shop("#1", "10.00", "0", 0, loaded=loaded)], ledger=[pay("P1", "#1", "4.00", "0", 0, loaded), pay("P2", "#2", "1.00", "0", 1, loaded)]))
+    rec.classified().explain()
+    rec.orphans().explain()
+    assert "Join" not in capsys.readouterr().out
+    assert [r.transaction_id for r in rec.classified().collect()] == ["P1"]
+    assert [r.transaction_id for r in rec.orphans().collect()] == ["P2"]
