@@ -3,7 +3,7 @@
 The orders are reduced once (first line per order) and written to the state
 folder, so micro-batches join against a small Parquet table instead of
 re-reading every export.  Each micro-batch of ledger rows is split by
-``foreachBatch`` into
+``foreachBatch``, after one join with the orders, into
 
 * settled rows - the batch's payments paired with their orders, classified
   (a pair's class depends only on the order and that payment, so it never
@@ -28,10 +28,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlens.config import DEFAULT_RULES, LEDGER_COLUMNS, SUBTAG_COLUMNS, Rules
 from ledgerlens.operators.classify import classify, with_difference, with_subtag
-from ledgerlens.operators.match import load_settlements, orphan_settlements, paired_rows, unpaid_orders
+from ledgerlens.operators.match import load_settlements, payments_with_orders, unpaid_orders
 from ledgerlens.operators.summary import class_counts
 
-ORDER_STATE_COLUMNS = ("order_id", "platform", "source_rank", "total", "platform_fee", "currency", "order_pos")
+ORDER_STATE_COLUMNS = ("order_id", "platform", "source_rank", "total", "platform_fee", "order_pos")
 #: Folders the order state is dealt into by order id; a micro-batch reads only those its payments name.
 BUCKETS = 256
 
@@ -61,12 +61,14 @@ class LedgerStreamReconciler:
         ledger = load_settlements(batch)
         named = [r["bucket"] for r in ledger.select(_bucket().alias("bucket")).distinct().collect()]  # BUCKETS at most
         orders = self.orders().where(F.col("bucket").isin(named)).drop("bucket")
-        settled = paired_rows(orders, ledger).withColumn("has_settlement", F.lit(True))
+        rows = payments_with_orders(orders, ledger).persist()  # both outputs come from one join
+        settled = rows.where("has_order").withColumn("has_settlement", F.lit(True))
         settled = with_subtag(classify(with_difference(settled), self.rules), self.rules)
         settled.select(*SUBTAG_COLUMNS, "source_rank", "order_pos", "ledger_pos").write.mode("overwrite").parquet(
             f"{self._path('settled')}/batch_id={batch_id}")
-        orphan_settlements(orders, ledger).select(*LEDGER_COLUMNS, "ledger_pos").write.mode("overwrite").parquet(
+        rows.where("NOT has_order").select(*LEDGER_COLUMNS, "ledger_pos").write.mode("overwrite").parquet(
             f"{self._path('orphans')}/batch_id={batch_id}")
+        rows.unpersist()
 
     def start(self, ledger_stream: DataFrame, checkpoint: str, available_now: bool = True,
               name: str | None = None) -> StreamingQuery:

@@ -6,6 +6,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from ledgerlens.config import SUBTAG_COLUMNS
+from ledgerlens.operators.match import load_settlements, payments_with_orders
 from ledgerlens.operators.normalize import dedup_orders, normalize_by_mapping
 from ledgerlens.plans import jobs
 from ledgerlens.plans.run import reconcile
@@ -13,7 +14,7 @@ from ledgerlens.sources.tables import ingest
 from ledgerlens.streaming.incremental import IncrementalReconciler
 from ledgerlens.streaming.ledger_stream import LedgerStreamReconciler
 
-from tests.builders import inputs, pay, shop
+from tests.builders import amz, inputs, pay, shop
 
 
 def _rows(df):
@@ -59,3 +60,16 @@ def test_incremental_resumes_after_a_stop_and_ignores_replays(spark, small, scra
     assert _rows(rec.classified()) == _rows(full.classified)
     assert Counter(tuple(r) for r in rec.orphans().collect()) == Counter(
         tuple(r) for r in full.orphans.select(*rec.orphans().columns).collect())
+
+
+def test_payments_meet_their_orders_without_sorting_them(spark, capsys):
+    loaded = dt.datetime(2026, 1, 1)
+    ins = inputs(spark, shopify=[shop("#1", "100.00", "0.00", 0, loaded=loaded), shop(None, "5.00", "0", 1, loaded=loaded), shop("#2", "9.00", "0", 2, loaded=loaded)],
+                 amazon=[amz("#1", "30.00", "1.00", 0, loaded=loaded)],
+                 ledger=[pay("P1", "#1", "100.00", "0", 0, loaded), pay("P2", "ZZ", "3.00", "0", 1, loaded), pay("P3", None, "5.00", "0", 2, loaded)])
+    orders = dedup_orders(normalize_by_mapping(ins.exports)).select("order_id", "platform", "total")
+    rows = payments_with_orders(orders, load_settlements(ins.ledger))
+    assert Counter((r.transaction_id, r.platform, r.has_order) for r in rows.collect()) == Counter(
+        [("P1", "shopify", True), ("P1", "amazon", True), ("P2", None, False), ("P3", "shopify", True)])
+    rows.explain()
+    assert "SortMergeJoin" not in capsys.readouterr().out
