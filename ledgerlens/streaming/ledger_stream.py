@@ -1,8 +1,9 @@
 """Reconcile while the ledger streams in, against static order exports.
 
 The orders are reduced once (first line per order) and written to the state
-folder, so micro-batches join against a small Parquet table instead of
-re-reading every export.  Each micro-batch of ledger rows is split by
+folder as a table in buckets by order id.  Micro-batches join against it
+instead of re-reading every export, and only their payments are shuffled: the
+orders stay where they are, however many micro-batches there are.  Each micro-batch of ledger rows is split by
 ``foreachBatch``, after one join with the orders, into
 
 * settled rows - the batch's payments paired with their orders, classified
@@ -20,9 +21,10 @@ as the orders whose id no settled row carries.
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -30,14 +32,12 @@ from ledgerlens.config import DEFAULT_RULES, LEDGER_COLUMNS, SUBTAG_COLUMNS, Rul
 from ledgerlens.operators.classify import classify, with_difference, with_subtag
 from ledgerlens.operators.match import load_settlements, payments_with_orders, unpaid_orders
 from ledgerlens.operators.summary import class_counts
+from ledgerlens.sources.paths import path_exists, qualified
 
 ORDER_STATE_COLUMNS = ("order_id", "platform", "source_rank", "total", "platform_fee", "order_pos")
-#: Folders the order state is dealt into by order id; a micro-batch reads only those its payments name.
-BUCKETS = 256
-
-
-def _bucket() -> Column:
-    return F.pmod(F.xxhash64("order_id"), F.lit(BUCKETS)).cast("int")
+_ORDER_STATE_SCHEMA = (
+    "order_id string, platform string, source_rank int, total decimal(18,4), platform_fee decimal(18,4), order_pos bigint"
+)
 
 
 @dataclass
@@ -45,22 +45,40 @@ class LedgerStreamReconciler:
     spark: SparkSession
     state_root: str
     rules: Rules = DEFAULT_RULES
+    #: Buckets of the order state.  A task holds one bucket's share of a micro-batch in memory; a new number needs ``set_orders`` again.
+    buckets: int = 64
 
     def _path(self, name: str) -> str:
         return f"{self.state_root.rstrip('/')}/{name}"
 
+    def _orders_path(self) -> str:
+        return self._path(f"orders_in_{self.buckets}")
+
+    def _orders_table(self) -> str:
+        """The order state's name in the session's catalog, which is where Spark looks up buckets; a new session may have to enter it again."""
+        path = qualified(self.spark, self._orders_path())
+        name = f"ledgerlens_orders_{hashlib.sha1(path.encode()).hexdigest()}"
+        location = path.replace("\\", "\\\\").replace("'", "\\'")
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({_ORDER_STATE_SCHEMA}) USING parquet "
+                       f"CLUSTERED BY (order_id) SORTED BY (order_id) INTO {self.buckets} BUCKETS LOCATION '{location}'")
+        return name
+
     def set_orders(self, orders: DataFrame) -> None:
         """Write the static orders (one row per platform and order id) the stream is matched against."""
-        dealt = orders.select(*ORDER_STATE_COLUMNS, _bucket().alias("bucket")).repartition("bucket")
-        dealt.write.mode("overwrite").partitionBy("bucket").parquet(self._path("orders"))
+        dealt = orders.select(*ORDER_STATE_COLUMNS).repartition(self.buckets, "order_id")  # a file per bucket
+        dealt.write.insertInto(self._orders_table(), overwrite=True)
 
     def orders(self) -> DataFrame:
-        return self.spark.read.parquet(self._path("orders"))
+        if not path_exists(self.spark, self._orders_path()):
+            raise FileNotFoundError(f"no orders in {self._orders_path()}: call set_orders first")
+        return self.spark.table(self._orders_table())
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
         ledger = load_settlements(batch)
-        named = [r["bucket"] for r in ledger.select(_bucket().alias("bucket")).distinct().collect()]  # BUCKETS at most
-        orders = self.orders().where(F.col("bucket").isin(named)).drop("bucket")
+        orders = self.orders()
+        first = [r["order_id"] for r in ledger.select("order_id").take(self.buckets + 1)]
+        if len(first) <= self.buckets:  # so few payments need only the buckets that they name
+            orders = orders.where(F.col("order_id").isNull() | F.col("order_id").isin([i for i in first if i is not None]))
         rows = payments_with_orders(orders, ledger).persist()  # both outputs come from one join
         settled = rows.where("has_order").withColumn("has_settlement", F.lit(True))
         settled = with_subtag(classify(with_difference(settled), self.rules), self.rules)
@@ -96,7 +114,7 @@ class LedgerStreamReconciler:
     def classified(self) -> DataFrame:
         """Current rows: every settled pair so far, plus each order nobody has paid yet (missing)."""
         settled = self.settled().select(*SUBTAG_COLUMNS, "source_rank", "order_pos", "ledger_pos")
-        missing = unpaid_orders(self.orders().drop("bucket"), settled.select("order_id")).withColumn("has_settlement", F.lit(False))
+        missing = unpaid_orders(self.orders(), settled.select("order_id")).withColumn("has_settlement", F.lit(False))
         missing = missing.withColumn("settlement_amount", F.lit(None).cast("decimal(18,4)")).withColumn(
             "channel_fee", F.lit(None).cast("decimal(18,4)"))
         missing = with_subtag(classify(with_difference(missing), self.rules), self.rules)

@@ -10,7 +10,7 @@ from ledgerlens.operators.match import load_settlements, payments_with_orders
 from ledgerlens.operators.normalize import dedup_orders, normalize_by_mapping
 from ledgerlens.plans import jobs
 from ledgerlens.plans.run import reconcile
-from ledgerlens.sources.tables import ingest
+from ledgerlens.sources.tables import RawInputs, ingest
 from ledgerlens.streaming.incremental import IncrementalReconciler
 from ledgerlens.streaming.ledger_stream import LedgerStreamReconciler
 
@@ -73,3 +73,34 @@ def test_payments_meet_their_orders_without_sorting_them(spark, capsys):
         [("P1", "shopify", True), ("P1", "amazon", True), ("P2", None, False), ("P3", "shopify", True)])
     rows.explain()
     assert "SortMergeJoin" not in capsys.readouterr().out
+
+
+def test_micro_batches_leave_the_orders_where_they_are(spark, scratch, capsys):
+    loaded = dt.datetime(2026, 1, 1)
+    ins = inputs(spark, shopify=[shop(f"#{i}", "10.00", "0.00", i, loaded=loaded) for i in range(9)],
+                 amazon=[amz("#1", "30.00", "1.00", 0, loaded=loaded), amz(None, "4.00", "0", 1, loaded=loaded)],
+                 ledger=[pay(f"P{i}", ("#1", "#2", "#2", "ZZ", None)[i % 5], "10.00", "0", i, loaded) for i in range(20)])
+    rec = LedgerStreamReconciler(spark, scratch, buckets=3)
+    rec.set_orders(dedup_orders(normalize_by_mapping({"shopify": ins.exports["shopify"]})))
+    rec.set_orders(dedup_orders(normalize_by_mapping(ins.exports)))  # replaces the first ones
+    payments_with_orders(rec.orders(), load_settlements(ins.ledger)).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange hashpartitioning(order_id") == 1, plan  # the payments alone
+
+    rec._process(ins.ledger, 0)                                 # more payments than buckets
+    spark.sql(f"DROP TABLE {rec._orders_table()}")              # as in a new session, whose catalog is empty
+    rec._process(ins.ledger.where("src_row < 2"), 1)            # fewer
+    both = reconcile(RawInputs(ins.exports, ins.ledger.unionByName(ins.ledger.where("src_row < 2"))))
+    assert _rows(rec.classified()) == _rows(both.classified)
+    assert Counter(tuple(r) for r in rec.orphans().collect()) == Counter(
+        tuple(r) for r in both.orphans.select(*rec.orphans().columns).collect())
+
+
+def test_ids_with_many_payments_meet_their_orders_too(spark):
+    loaded = dt.datetime(2026, 1, 1)
+    ins = inputs(spark, shopify=[shop("#1", "10.00", "0.00", 0, loaded=loaded), shop("#2", "9.00", "0", 1, loaded=loaded)],
+                 amazon=[amz("#1", "30.00", "1.00", 0, loaded=loaded)],
+                 ledger=[pay(f"P{i}", ("#1", "#1", "ZZ", "ZZ", "#2", None)[i % 6], "10.00", "0", i, loaded) for i in range(12)])
+    orders = dedup_orders(normalize_by_mapping(ins.exports)).select("order_id", "platform", "total")
+    found = lambda heavy_rows: Counter(tuple(r) for r in payments_with_orders(orders, load_settlements(ins.ledger), heavy_rows).collect())
+    assert found(3) == found(100) and sum(found(3).values()) == 16
